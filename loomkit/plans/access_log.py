@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from loomkit.functions.access_log import event_time, log_fields
 from loomkit.sources.tables import read_table
 
-WINDOW_LENGTH = "30 seconds"
-WINDOW_SLIDE = "10 seconds"
-HOSTS_RSD = 0.01
+WINDOW_SECONDS = 30
+SLIDE_SECONDS = 10
+WINDOW_LENGTH = f"{WINDOW_SECONDS} seconds"
+WINDOW_SLIDE = f"{SLIDE_SECONDS} seconds"
+# log2 of the sketch's register count for distinct-host estimates.
+HOSTS_LG_CONFIG_K = 14
 KEY_COLUMNS = ("file_name", "line_no")
 
 
@@ -44,21 +47,46 @@ def sliding_window(time: Column, length: str = WINDOW_LENGTH, slide: str = WINDO
     return F.window(time, length, slide)
 
 
+def _bucket_windows(bucket: Column, length_seconds: int, slide_seconds: int) -> Column:
+    """Start times of the windows covering a slide-aligned bucket: the bucket
+    start and the ``length / slide - 1`` slide steps before it."""
+    if length_seconds % slide_seconds:
+        raise ValueError("window length must be a whole number of slides")
+    steps = F.sequence(F.lit(0), F.lit(length_seconds // slide_seconds - 1))
+    return F.transform(
+        steps,
+        lambda i: F.timestamp_micros(F.unix_micros(bucket) - i * (slide_seconds * 1_000_000)),
+    )
+
+
 def windowed_endpoint_counts(
     parsed: DataFrame,
     time_col: str,
-    length: str = WINDOW_LENGTH,
-    slide: str = WINDOW_SLIDE,
+    length_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
 ) -> DataFrame:
     """Lines per (sliding window, endpoint) on ``time_col``; rows with a null
-    time are left out."""
-    return (
+    time are left out.
+
+    Lines are first counted per (slide-sized bucket, endpoint); each bucket
+    count then feeds the ``length / slide`` windows covering it, so no line
+    is copied per window."""
+    per_bucket = (
         parsed.where(F.col(time_col).isNotNull())
-        .groupBy(sliding_window(F.col(time_col), length, slide).alias("w"), "endpoint")
-        .count()
+        .groupBy(F.window(F.col(time_col), f"{slide_seconds} seconds").start.alias("bucket"), "endpoint")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_bucket.select(
+            F.explode(_bucket_windows(F.col("bucket"), length_seconds, slide_seconds)).alias("window_start"),
+            "endpoint",
+            "n",
+        )
+        .groupBy("window_start", "endpoint")
+        .agg(F.sum("n").alias("count"))
         .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {length_seconds} SECONDS")).alias("window_end"),
             "endpoint",
             "count",
         )
@@ -67,23 +95,39 @@ def windowed_endpoint_counts(
 
 def distinct_hosts_per_window(
     parsed_timed: DataFrame,
-    length: str = WINDOW_LENGTH,
-    slide: str = WINDOW_SLIDE,
-    rsd: float = HOSTS_RSD,
+    length_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+    lg_config_k: int = HOSTS_LG_CONFIG_K,
 ) -> DataFrame:
     """Estimated distinct hosts and exact line count per sliding event-time
-    window, over lines with an event time and a host.  Each window's
-    HyperLogLog++ sketch is built partially per input partition."""
-    return (
+    window, over lines with an event time and a host.
+
+    One HyperLogLog sketch is built per slide-sized bucket (partially on each
+    input partition); a window's estimate is the union of the sketches of the
+    buckets it covers.  The sketch keeps small host sets exactly and has a
+    relative error near 1.04 / sqrt(2^lg_config_k) for large ones."""
+    per_bucket = (
         parsed_timed.where(F.col("event_time").isNotNull() & (F.col("host") != ""))
-        .groupBy(sliding_window(F.col("event_time"), length, slide).alias("w"))
+        .groupBy(F.window("event_time", f"{slide_seconds} seconds").start.alias("bucket"))
+        .agg(
+            F.hll_sketch_agg("host", lg_config_k).alias("sketch"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+    return (
+        per_bucket.select(
+            F.explode(_bucket_windows(F.col("bucket"), length_seconds, slide_seconds)).alias("window_start"),
+            "sketch",
+            "n",
+        )
+        .groupBy("window_start")
         .agg(
-            F.approx_count_distinct("host", rsd).cast("double").alias("hosts_estimate"),
-            F.count(F.lit(1)).alias("lines"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("hosts_estimate"),
+            F.sum("n").alias("lines"),
         )
         .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {length_seconds} SECONDS")).alias("window_end"),
             "hosts_estimate",
             "lines",
         )

@@ -95,9 +95,12 @@ def watermarked_endpoint_counts(
     length: str = WINDOW_LENGTH,
     slide: str = WINDOW_SLIDE,
 ) -> DataFrame:
-    """Event-time window counts with bounded state: lines later than
-    ``delay`` behind the latest event time seen are dropped, and a window is
-    final, emitted and forgotten once the watermark passes its end."""
+    """Event-time window counts with bounded state.
+
+    The watermark trails the latest event time seen by ``delay``.  A window
+    is final, emitted and forgotten once the watermark passes its end, and
+    lines whose windows ended before the previous micro-batch's watermark are
+    dropped, so state never grows with the length of the stream."""
     timed = parsed.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
     return (
         timed.groupBy(sliding_window(F.col("event_time"), length, slide).alias("w"), "endpoint")
