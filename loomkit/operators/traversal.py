@@ -1,25 +1,32 @@
 """Breadth-first search over a directed edge table.
 
-The search runs one Spark job per round.  The edge table is checkpointed once,
-hash-partitioned on ``src``; each round joins the frontier to it, so only the
-frontier moves (broadcast while it is small, shuffled beyond that).  Every
-round's result is checkpointed to the session's checkpoint folder, which cuts
-the lineage and lets a lost executor's work be re-read instead of recomputed
-from the first round.
+The search runs one Spark job per round.  The edge table is written once to
+the session's checkpoint folder as a table bucketed on ``(src, salt)``, where
+the salt is a hash of ``dst``: a hub vertex's edges are spread over
+``EDGE_SALTS`` buckets instead of one.  Each round joins the frontier to it, so
+only the frontier moves: broadcast while it is small, otherwise copied once per
+salt and shuffled into the edge table's buckets, which are never shuffled.
+Every round's result is checkpointed to the same folder, which cuts the
+lineage and lets a lost executor's work be re-read instead of recomputed from
+the first round.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.session import shared_work_dir
+from loomkit.session import fresh_dir, shared_work_dir
 
 # A frontier of at most this many vertices is broadcast to the edge scan.
 FRONTIER_BROADCAST_ROWS = 200_000
 
+# Partitions one vertex's out-edges are spread over.
+EDGE_SALTS = 32
+
 
 def edge_multiset(adjacency: DataFrame, src: str = "hero_id", neighbors: str = "neighbors") -> DataFrame:
     """``(src, dst, mult)``: each written edge once, with how often it is
@@ -67,16 +74,36 @@ def breadth_first(
     if not source_exists:
         return SearchResult(levels=empty)
 
-    graph = edges.select("src", "dst", "mult").repartition("src").checkpoint()
+    table = f"loomkit_edges_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        edges.select("src", "dst", "mult", F.pmod(F.xxhash64("dst"), F.lit(EDGE_SALTS)).alias("salt"))
+        .write.bucketBy(buckets, "src", "salt")
+        .option("path", fresh_dir(spark, "edges"))
+        .saveAsTable(table)
+    )
+    try:
+        return _search(spark, spark.table(table), source, max_depth, target)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _search(spark: SparkSession, graph: DataFrame, source, max_depth: int, target) -> SearchResult:
     frontier = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
     frontier_rows = 1
     levels = [frontier.withColumn("distance", F.lit(0))]
     visited = frontier
 
     for depth in range(1, max_depth + 1):
-        side = F.broadcast(frontier) if frontier_rows <= FRONTIER_BROADCAST_ROWS else frontier
+        if frontier_rows <= FRONTIER_BROADCAST_ROWS:
+            side = F.broadcast(frontier)
+            on = graph.src == side.id
+        else:
+            salts = F.sequence(F.lit(0).cast("bigint"), F.lit(EDGE_SALTS - 1).cast("bigint"))
+            side = frontier.select("id", F.explode(salts).alias("s"))
+            on = (graph.src == side.id) & (graph.salt == side.s)
         reached = (
-            graph.join(side, graph.src == side.id)
+            graph.join(side, on)
             .groupBy("dst")
             .agg(F.sum("mult").alias("mult"))
             .checkpoint()

@@ -118,3 +118,17 @@ def test_search_matches_python_on_random_graphs(spark, seed):
         assert levels == full
     shallow, _ = python_search(lines, 0, None, max_depth=2)
     assert dict(heroes.hero_distances_from_source(spark, adjacency, 0, max_depth=2).collect()) == shallow
+
+
+def test_search_without_broadcasting_the_frontier(spark, monkeypatch):
+    from loomkit.operators import traversal
+
+    monkeypatch.setattr(traversal, "FRONTIER_BROADCAST_ROWS", 0)
+    lines = random_lines(4, extra=5)
+    adjacency = heroes.hero_adjacency(_links(spark, lines))
+    for source, target in [(0, 7), (3, 31), (5, 5)]:
+        _, hit = python_search(lines, source, target)
+        got = [tuple(r) for r in heroes.degrees_of_separation(spark, adjacency, source, target).collect()]
+        assert got == ([hit] if hit else [])
+        full, _ = python_search(lines, source, None)
+        assert dict(heroes.hero_distances_from_source(spark, adjacency, source).collect()) == full
