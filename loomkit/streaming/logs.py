@@ -21,11 +21,21 @@ from loomkit.plans.access_log import WINDOW_LENGTH, WINDOW_SLIDE, sliding_window
 SNAPSHOT_COLUMN = "batch_id"
 
 
-def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files arriving in ``folder``, as a ``line`` column."""
+def text_line_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    line_sep: str | None = None,
+) -> DataFrame:
+    """Lines of text files arriving in ``folder``, as a ``line`` column.
+
+    By default a line ends at ``\n``, ``\r\n`` or ``\r``; ``line_sep="\n"``
+    keeps a carriage return before the newline as part of the line."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     return reader.text(folder).withColumnRenamed("value", "line")
 
 
