@@ -102,23 +102,21 @@ def _search(spark: SparkSession, graph: DataFrame, source, max_depth: int, targe
             salts = F.sequence(F.lit(0).cast("bigint"), F.lit(EDGE_SALTS - 1).cast("bigint"))
             side = frontier.select("id", F.explode(salts).alias("s"))
             on = (graph.src == side.id) & (graph.salt == side.s)
+        seen = visited.select(F.col("id").alias("dst"), F.lit(True).alias("seen"))
+        # One job per round: every vertex reached, its edge count from the
+        # frontier, and whether an earlier round reached it already.
         reached = (
             graph.join(side, on)
             .groupBy("dst")
             .agg(F.sum("mult").alias("mult"))
+            .join(seen, "dst", "left")
             .checkpoint()
         )
         if target is not None:
             hit = reached.where(F.col("dst") == F.lit(target)).select("mult").first()
             if hit is not None:
-                return SearchResult(
-                    levels=_union(levels), hit_distance=depth, hits=int(hit[0])
-                )
-        fresh = (
-            reached.select(F.col("dst").alias("id"))
-            .join(visited, "id", "left_anti")
-            .checkpoint()
-        )
+                return SearchResult(levels=_union(levels), hit_distance=depth, hits=int(hit[0]))
+        fresh = reached.where(F.col("seen").isNull()).select(F.col("dst").alias("id"))
         frontier_rows = fresh.count()
         if frontier_rows == 0:
             break

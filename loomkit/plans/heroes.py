@@ -176,6 +176,12 @@ def hero_degrees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hero_degrees(load_links(spark, tables_dir))
 
 
+def hero_degrees_real_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections counting real neighbour tokens only, the out-degree the
+    search follows (repeats included)."""
+    return hero_degrees(load_links(spark, tables_dir), count_empty_fields=False)
+
+
 def hero_neighbors_merged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hero_neighbors_merged(hero_adjacency(load_links(spark, tables_dir)))
 
@@ -251,6 +257,12 @@ SELECT CAST(split_part(line, ' ', 1) AS BIGINT) AS hero_id,
 FROM hero_links GROUP BY 1
 """
 
+HERO_DEGREES_REAL_SQL = f"""
+WITH a AS ({_ADJACENCY_SQL})
+SELECT hero_id, CAST(sum(len(neighbors)) AS BIGINT) AS connections
+FROM a WHERE hero_id IS NOT NULL GROUP BY hero_id
+"""
+
 HERO_DEGREES_NAMED_SQL = f"""
 WITH d AS ({HERO_DEGREES_SQL})
 SELECT d.hero_id, n.name, d.connections FROM d LEFT JOIN hero_names n USING (hero_id)
