@@ -10,6 +10,7 @@ exactly-once file sink.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -171,9 +172,24 @@ def start_append(
     return writer.start()
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`start_snapshots`."""
-    snapshots = spark.read.parquet(out_dir)
+def read_output(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The Parquet rows a query wrote to ``out_dir``, or an empty table of
+    ``schema`` when no micro-batch has written anything yet."""
+    try:
+        return spark.read.parquet(out_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete snapshot written by :func:`start_snapshots`; with
+    ``schema``, an empty table of it when none has been written."""
+    try:
+        snapshots = spark.read.parquet(out_dir)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     newest = snapshots.select(F.max(SNAPSHOT_COLUMN)).scalar()
     return snapshots.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN)
 
@@ -192,9 +208,9 @@ def run(query: StreamingQuery) -> None:
 
 def run_status_counts(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Running count per status over a line stream."""
-    query = start_snapshots(status_counts(parsed_stream(lines)), "status_counts", out_dir, checkpoint_dir)
-    run(query)
-    return latest_snapshot(spark, out_dir)
+    counts = status_counts(parsed_stream(lines))
+    run(start_snapshots(counts, "status_counts", out_dir, checkpoint_dir))
+    return latest_snapshot(spark, out_dir, counts.schema)
 
 
 def run_top_urls(
@@ -209,7 +225,7 @@ def run_top_urls(
     parsed = parsed_stream(lines, keep=[time_col] if time_col and time_col != "event_time" else [])
     counts = top_endpoints(endpoint_window_counts(parsed, time_col))
     run(start_snapshots(counts, "top_urls", out_dir, checkpoint_dir))
-    return latest_snapshot(spark, out_dir)
+    return latest_snapshot(spark, out_dir, counts.schema)
 
 
 def run_top_urls_event_time(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -217,7 +233,7 @@ def run_top_urls_event_time(spark: SparkSession, lines: DataFrame, out_dir: str,
     window is kept, so late lines still count."""
     counts = endpoint_window_counts(parsed_stream(lines), "event_time")
     run(start_snapshots(counts, "top_urls_event_time", out_dir, checkpoint_dir))
-    return latest_snapshot(spark, out_dir)
+    return latest_snapshot(spark, out_dir, counts.schema)
 
 
 def run_watermarked_top_urls(
@@ -231,7 +247,7 @@ def run_watermarked_top_urls(
     as windows close."""
     counts = watermarked_endpoint_counts(parsed_stream(lines), delay)
     run(start_append(counts, "top_urls_watermarked", out_dir, checkpoint_dir))
-    return spark.read.parquet(out_dir)
+    return read_output(spark, out_dir, counts.schema)
 
 
 def run_log_to_table(
@@ -245,7 +261,7 @@ def run_log_to_table(
     ``out_dir``, each line exactly once."""
     records = lines.select(*keep, *log_fields(F.col("line")))
     run(start_append(records, "access_log_table", out_dir, checkpoint_dir))
-    return spark.read.parquet(out_dir)
+    return read_output(spark, out_dir, records.schema)
 
 
 def run_processing_stamp(
@@ -259,4 +275,4 @@ def run_processing_stamp(
     processed it."""
     stamped = with_processing_time(lines.select(*keep, "line"))
     run(start_append(stamped, "processing_stamp", out_dir, checkpoint_dir))
-    return spark.read.parquet(out_dir)
+    return read_output(spark, out_dir, stamped.schema)

@@ -117,3 +117,12 @@ def test_watermark_drops_lines_later_than_delay(spark, scratch):
     endpoints = {r.endpoint for r in got.collect()}
     assert "/late" not in endpoints
     assert "/a" in endpoints
+
+
+def test_empty_folder_gives_empty_results(spark, scratch):
+    incoming = f"{scratch}/in"
+    os.makedirs(incoming)
+    counts = logs.run_status_counts(spark, logs.text_line_stream(spark, incoming), f"{scratch}/o1", f"{scratch}/c1")
+    assert counts.count() == 0 and counts.columns == ["status", "count"]
+    table = logs.run_log_to_table(spark, logs.text_line_stream(spark, incoming), f"{scratch}/o2", f"{scratch}/c2", keep=())
+    assert table.count() == 0 and "endpoint" in table.columns
