@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.access_log import event_time, log_fields
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, spread_small_scan
 
 WINDOW_SECONDS = 30
 SLIDE_SECONDS = 10
@@ -23,7 +23,7 @@ KEY_COLUMNS = ("file_name", "line_no")
 
 
 def load_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_lines")
+    return spread_small_scan(read_table(spark, tables_dir, "access_lines"))
 
 
 def parse_access_log(lines: DataFrame, line: str = "line", keep=KEY_COLUMNS) -> DataFrame:

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.text import ascii_tokens, strip_non_ascii, unicode_tokens
-from loomkit.sources.tables import read_table
+from loomkit.sources.tables import read_table, spread_small_scan
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the register count of the distinct-word sketch (relative error
+# about 1.04 / 2**8, i.e. 0.4 %).
+DISTINCT_LG_CONFIG_K = 16
 
 
 def load_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "book_lines").select("text")
+    return spread_small_scan(read_table(spark, tables_dir, "book_lines").select("text"))
 
 
 def unicode_words(lines: DataFrame, col: str = "text") -> DataFrame:
@@ -72,11 +73,16 @@ def book_token_total(lines: DataFrame, col: str = "text") -> DataFrame:
     )
 
 
-def word_count_distinct_approx(lines: DataFrame, col: str = "text", rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct ASCII words (a HyperLogLog++ sketch merged across
-    partitions, no shuffle of words) and the exact total."""
+def word_count_distinct_approx(
+    lines: DataFrame, col: str = "text", lg_config_k: int = DISTINCT_LG_CONFIG_K
+) -> DataFrame:
+    """Estimated distinct ASCII words and the exact total.  Each partition
+    builds one HyperLogLog sketch and the sketches are merged, so words are
+    never shuffled; the sketch is exact for small vocabularies."""
     return ascii_words(lines, col).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k))
+        .cast("double")
+        .alias("distinct_words_estimate"),
         F.count(F.lit(1)).alias("total_tokens"),
     )
 

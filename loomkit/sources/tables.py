@@ -12,3 +12,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     pruning and filter pushdown reach the scan.
     """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its scan has fewer partitions than
+    the cluster has cores, as happens with small or unsplittable files, so
+    CPU-heavy row work (tokenizing, regex parsing) runs in parallel.
+
+    Large inputs already scan as many partitions and pass through unchanged;
+    for small ones the extra round-robin shuffle is cheap, and Spark sorts
+    rows before it so a retried task sends them to the same partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
