@@ -30,8 +30,9 @@ def text_line_stream(
 ) -> DataFrame:
     """Lines of text files arriving in ``folder``, as a ``line`` column.
 
-    By default a line ends at ``\n``, ``\r\n`` or ``\r``; ``line_sep="\n"``
-    keeps a carriage return before the newline as part of the line."""
+    By default a line ends at a newline, a carriage return or both;
+    ``line_sep="\\n"`` ends lines at newlines only, keeping a carriage return
+    before the newline as part of the line."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
