@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from loomkit.plans import access_log, heroes, movies, people, purchases, similarity, weather, words
+from loomkit.session import RECOMMENDED_CONF
 
 MODULES = (access_log, heroes, movies, people, purchases, similarity, weather, words)
 
@@ -68,7 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     fn = table[command]
     args = vars(build_parser(fn, command).parse_args(rest))
     tables, show, out = args.pop("tables"), args.pop("show"), args.pop("out")
-    spark = SparkSession.builder.appName(f"loomkit-{command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"loomkit-{command}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     result = fn(spark, tables, **{k: v for k, v in args.items() if v is not None})
     if out:
         result.write.mode("error").parquet(out)

@@ -7,6 +7,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session settings the jobs are designed for: adaptive execution sizes
+# shuffle partitions from measured data and splits skewed join partitions,
+# and the RocksDB state store keeps stream state larger than executor memory
+# on local disk.  The command-line runner applies them; callers who build
+# their own session can pass them to ``SparkSession.builder.config``.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def shared_work_dir(spark: SparkSession) -> str:
     """Return the folder every executor can read, for checkpoints and saved
