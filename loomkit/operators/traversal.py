@@ -112,12 +112,15 @@ def _search(spark: SparkSession, graph: DataFrame, source, max_depth: int, targe
             .join(seen, "dst", "left")
             .checkpoint()
         )
-        if target is not None:
-            hit = reached.where(F.col("dst") == F.lit(target)).select("mult").first()
-            if hit is not None:
-                return SearchResult(levels=_union(levels), hit_distance=depth, hits=int(hit[0]))
+        # One small job over the checkpoint: edges into the target, new vertices.
+        stats = reached.agg(
+            F.sum(F.when(F.col("dst") == F.lit(target), F.col("mult"))).alias("hits"),
+            F.count(F.when(F.col("seen").isNull(), F.lit(1))).alias("fresh"),
+        ).first()
+        if target is not None and stats["hits"] is not None:
+            return SearchResult(levels=_union(levels), hit_distance=depth, hits=int(stats["hits"]))
         fresh = reached.where(F.col("seen").isNull()).select(F.col("dst").alias("id"))
-        frontier_rows = fresh.count()
+        frontier_rows = stats["fresh"]
         if frontier_rows == 0:
             break
         levels.append(fresh.withColumn("distance", F.lit(depth)))

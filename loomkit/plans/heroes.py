@@ -121,17 +121,22 @@ def degrees_of_separation(
     source: int,
     target: int,
     max_depth: int = MAX_DEPTH,
+    source_exists: bool | None = None,
 ) -> DataFrame:
     """``(distance, hits)``: the first round in which an edge from the
     frontier reaches ``target``, and how many such edges there are (repeats
-    count).  No row when the target is not reached within ``max_depth``."""
+    count).  No row when the target is not reached within ``max_depth``.
+    ``source_exists`` skips the check that some line begins with ``source``
+    when the caller already knows."""
+    if source_exists is None:
+        source_exists = _starts_a_line(adjacency, source)
     result = breadth_first(
         spark,
         edge_multiset(adjacency),
         source,
         max_depth,
         target=target,
-        source_exists=_starts_a_line(adjacency, source),
+        source_exists=source_exists,
     )
     rows = [] if result.hits is None else [(result.hit_distance, result.hits)]
     return spark.createDataFrame(rows, "distance int, hits bigint")
@@ -142,15 +147,18 @@ def hero_distances_from_source(
     adjacency: DataFrame,
     source: int,
     max_depth: int = MAX_DEPTH,
+    source_exists: bool | None = None,
 ) -> DataFrame:
     """``(hero_id, distance)`` of every character reachable from ``source``
     within ``max_depth`` hops, with the least number of hops."""
+    if source_exists is None:
+        source_exists = _starts_a_line(adjacency, source)
     result = breadth_first(
         spark,
         edge_multiset(adjacency),
         source,
         max_depth,
-        source_exists=_starts_a_line(adjacency, source),
+        source_exists=source_exists,
     )
     return result.levels.select(F.col("id").alias("hero_id"), "distance")
 
@@ -220,11 +228,14 @@ def degrees_of_separation_job(
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     adjacency = hero_adjacency(load_links(spark, tables_dir))
+    source_given = source is not None
     if source is None or target is None:
         first, last = default_endpoints(adjacency)
-        source = first if source is None else source
+        source = source if source_given else first
         target = last if target is None else target
-    return degrees_of_separation(spark, adjacency, source, target, max_depth)
+    # A default source begins a line by construction (or is None for no lines).
+    known = None if source_given else source is not None
+    return degrees_of_separation(spark, adjacency, source, target, max_depth, source_exists=known)
 
 
 def hero_distances_from_source_job(
@@ -234,9 +245,11 @@ def hero_distances_from_source_job(
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     adjacency = hero_adjacency(load_links(spark, tables_dir))
-    if source is None:
+    source_given = source is not None
+    if not source_given:
         source = default_endpoints(adjacency)[0]
-    return hero_distances_from_source(spark, adjacency, source, max_depth)
+    known = None if source_given else source is not None
+    return hero_distances_from_source(spark, adjacency, source, max_depth, source_exists=known)
 
 
 # DuckDB statements of the same results, over views named after the tables.
