@@ -35,10 +35,9 @@ def hero_adjacency(links: DataFrame) -> DataFrame:
     return links.select(
         "line_no",
         F.get(tokens, 0).try_cast("bigint").alias("hero_id"),
-        F.transform(
-            F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-            lambda t: t.try_cast("bigint"),
-        ).alias("neighbors"),
+        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
+        .try_cast("array<bigint>")
+        .alias("neighbors"),
     )
 
 
