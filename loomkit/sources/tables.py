@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,7 +23,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     Large inputs already scan as many partitions and pass through unchanged;
     for small ones the extra round-robin shuffle is cheap, and Spark sorts
     rows before it so a retried task sends them to the same partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Spark Connect sessions expose neither; leave the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
