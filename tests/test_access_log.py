@@ -79,3 +79,28 @@ def test_distinct_hosts_estimate_close_to_exact(spark, sf001):
     for r in joined:
         assert abs(r.hosts_estimate - r.n) <= 0.05 * r.n
         assert r.lines == r.exact_lines
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet")
+
+    def fingerprint():
+        parsed = access_log.parse_with_event_time(lines, keep=())
+        windows = access_log.windowed_endpoint_counts(parsed, "event_time")
+        hosts = access_log.distinct_hosts_per_window(parsed)
+        return (
+            sorted(r[0] for r in parsed.select(F.unix_micros("event_time")).collect() if r[0] is not None),
+            sorted(map(tuple, windows.select(F.unix_micros("window_start"), "endpoint", "count").collect()), key=repr),
+            sorted(map(tuple, hosts.select(F.unix_micros("window_start"), "lines").collect())),
+        )
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = fingerprint()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert fingerprint() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
