@@ -20,6 +20,17 @@ REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
 STATUS_PATTERN = r"\s(\d{3})\s"
 SIZE_PATTERN = r"\s(\d+)$"
 
+# Linear-time forms of the host and request patterns, giving the same groups.
+# The host group holds only non-whitespace, starts the line and must be
+# followed by whitespace, so it is the first token when a dot sits in it with
+# at least one character before and two after.  In the request, the method and
+# the token after one whitespace character are whole tokens (possessive); the
+# protocol then either ends at the last quote of the following token or, when
+# that token has no quote, the endpoint ends at the last quote of its own
+# token and the protocol is empty: the two alternatives, in that order.
+FIRST_TOKEN_PATTERN = r"^(\S++)\s"
+REQUEST_LINEAR_PATTERN = r"\"(\S++)\s(?:(\S++)\s++(\S*)\"|(\S+)\")"
+
 # A bracketed time with either offset sign, and the layout that reads it.
 EVENT_TIME_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
 EVENT_TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -35,18 +46,40 @@ LOG_FIELDS = (
 )
 
 
+def host_field(line: Column) -> Column:
+    """Group 1 of ``HOST_PATTERN``, in time linear in the line's length."""
+    first = F.regexp_extract(line, FIRST_TOKEN_PATTERN, 1)
+    inner = F.substring(first, F.lit(2), F.length(first) - 3)
+    return F.when(inner.contains("."), first).otherwise(F.lit(""))
+
+
+def request_fields(line: Column) -> list[Column]:
+    """Groups 1-3 of ``REQUEST_PATTERN`` (method, endpoint, protocol), in time
+    linear in the length of the tokens after each quote."""
+    endpoint_whole = F.regexp_extract(line, REQUEST_LINEAR_PATTERN, 2)
+    whole = endpoint_whole != F.lit("")
+    return [
+        F.regexp_extract(line, REQUEST_LINEAR_PATTERN, 1).alias("method"),
+        F.when(whole, endpoint_whole)
+        .otherwise(F.regexp_extract(line, REQUEST_LINEAR_PATTERN, 4))
+        .alias("endpoint"),
+        F.when(whole, F.regexp_extract(line, REQUEST_LINEAR_PATTERN, 3))
+        .otherwise(F.lit(""))
+        .alias("protocol"),
+    ]
+
+
 def log_fields(line: Column) -> list[Column]:
     """The seven parsed fields of a log line.
 
     Missed text fields are empty strings; a missed number, or one too large
-    for INT, is null.
+    for INT, is null.  Host and request use the linear-time forms of their
+    patterns, so a long junk line cannot stall a task in backtracking.
     """
     return [
-        F.regexp_extract(line, HOST_PATTERN, 1).alias("host"),
+        host_field(line).alias("host"),
         F.regexp_extract(line, TIME_PATTERN, 1).alias("timestamp"),
-        F.regexp_extract(line, REQUEST_PATTERN, 1).alias("method"),
-        F.regexp_extract(line, REQUEST_PATTERN, 2).alias("endpoint"),
-        F.regexp_extract(line, REQUEST_PATTERN, 3).alias("protocol"),
+        *request_fields(line),
         F.regexp_extract(line, STATUS_PATTERN, 1).try_cast("int").alias("status"),
         F.regexp_extract(line, SIZE_PATTERN, 1).try_cast("int").alias("content_size"),
     ]

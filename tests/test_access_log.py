@@ -104,3 +104,51 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert fingerprint() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+_RE_ALPHABET = 'ab.1/"- \t[]:+'
+
+
+def _python_groups(line):
+    import re
+
+    from loomkit.functions.access_log import HOST_PATTERN, REQUEST_PATTERN
+
+    host = re.search(HOST_PATTERN, line, re.ASCII)
+    request = re.search(REQUEST_PATTERN, line, re.ASCII)
+    return (
+        host.group(1) if host else "",
+        *(request.groups() if request else ("", "", "")),
+    )
+
+
+def test_linear_host_and_request_equal_the_patterns(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from loomkit.functions.access_log import host_field, request_fields
+
+    # Made-up fragments of log lines for the test.
+    @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.text(alphabet=_RE_ALPHABET, max_size=24), min_size=1, max_size=40))
+    def check(lines):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+        line = df["line"]
+        got = df.select("i", host_field(line), *request_fields(line)).orderBy("i").collect()
+        assert [tuple(r)[1:] for r in got] == [_python_groups(t) for t in lines]
+
+    check()
+
+
+def test_long_junk_lines_parse_quickly(spark):
+    import time
+
+    # Made-up junk lines: long dotted tokens without whitespace, and an
+    # unterminated request with a very long endpoint.
+    lines = ["a." * 20000, 'h - - [x] "GET /' + "a" * 20000 + " HTTP/1.1 200 5"]
+    start = time.perf_counter()
+    rows = access_log.parse_access_log(_lines(spark, lines)).collect()
+    assert time.perf_counter() - start < 30
+    assert rows[0].host == ""
+    # No closing quote anywhere: the request pattern does not match.
+    assert (rows[1].method, rows[1].endpoint, rows[1].protocol) == ("", "", "")
