@@ -142,20 +142,24 @@ def parse_with_event_time(lines: DataFrame, line: str = "line", keep=KEY_COLUMNS
 
 
 def parse_access_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``file_name, line_no, host, timestamp, method, endpoint, protocol, status, content_size``."""
     return parse_access_log(load_access_lines(spark, tables_dir))
 
 
 def access_log_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``file_name, line_no, event_time`` (UTC instant of the bracketed time)."""
     return access_log_event_time(load_access_lines(spark, tables_dir))
 
 
 def endpoint_request_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``endpoint, count`` over the whole log."""
     return endpoint_request_counts(
         parse_access_log(load_access_lines(spark, tables_dir), keep=())
     )
 
 
 def distinct_hosts_per_window_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``window_start, window_end, hosts_estimate, lines`` per 30 s window sliding by 10 s."""
     return distinct_hosts_per_window(
         parse_with_event_time(load_access_lines(spark, tables_dir), keep=())
     )

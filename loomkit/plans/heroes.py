@@ -176,10 +176,12 @@ def default_endpoints(adjacency: DataFrame) -> tuple[int | None, int | None]:
 
 
 def hero_adjacency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``line_no, hero_id, neighbors`` per graph line."""
     return hero_adjacency(load_links(spark, tables_dir))
 
 
 def hero_degrees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``hero_id, connections``: space characters summed over a character's lines."""
     return hero_degrees(load_links(spark, tables_dir))
 
 
@@ -190,32 +192,38 @@ def hero_degrees_real_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hero_neighbors_merged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``hero_id, neighbors, num_lines``: all of a character's neighbours, sorted."""
     return hero_neighbors_merged(hero_adjacency(load_links(spark, tables_dir)))
 
 
 def hero_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``src, dst``: distinct written edges."""
     return hero_edges(hero_adjacency(load_links(spark, tables_dir)))
 
 
 def most_connected_hero_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``hero_id, name, connections`` of the most connected character."""
     return most_connected_hero(
         hero_degrees(load_links(spark, tables_dir)), load_names(spark, tables_dir)
     )
 
 
 def least_connected_heroes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``hero_id, name, connections`` of every named character at the minimum."""
     return least_connected_heroes(
         hero_degrees(load_links(spark, tables_dir)), load_names(spark, tables_dir)
     )
 
 
 def hero_degrees_named_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``hero_id, name, connections`` for every character."""
     return hero_degrees_named(
         hero_degrees(load_links(spark, tables_dir)), load_names(spark, tables_dir)
     )
 
 
 def hero_name_lookup_job(spark: SparkSession, tables_dir: str, hero_id: int = 1) -> DataFrame:
+    """Returns ``hero_id, name`` of one character."""
     return hero_name_lookup(load_names(spark, tables_dir), hero_id)
 
 
@@ -226,6 +234,7 @@ def degrees_of_separation_job(
     target: int | None = None,
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
+    """Returns ``distance, hits``: first hop count at which an edge reaches the target, and how many edges do."""
     adjacency = hero_adjacency(load_links(spark, tables_dir))
     source_given = source is not None
     if source is None or target is None:
@@ -243,6 +252,7 @@ def hero_distances_from_source_job(
     source: int | None = None,
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
+    """Returns ``hero_id, distance`` of every character within 10 hops."""
     adjacency = hero_adjacency(load_links(spark, tables_dir))
     source_given = source is not None
     if not source_given:

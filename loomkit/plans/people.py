@@ -69,22 +69,27 @@ def people_under(people: DataFrame, limit: int = YOUNG_AGE_LIMIT) -> DataFrame:
 
 
 def friends_by_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``age, friends_avg``: unrounded mean friend count."""
     return friends_by_age(load_people(spark, tables_dir))
 
 
 def people_age_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``age, count, friends_avg``: people per age and their mean rounded half up to cents."""
     return people_age_profile(load_people(spark, tables_dir))
 
 
 def teenagers_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone aged 13 to 19, through SQL over a temporary view."""
     return teenagers_sql(load_people(spark, tables_dir))
 
 
 def people_count_by_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``age, count``, null age included."""
     return people_count_by_age(load_people(spark, tables_dir))
 
 
 def people_under_21_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``person_id, name, age, age_in_ten_years``."""
     return people_under(load_people(spark, tables_dir), YOUNG_AGE_LIMIT)
 
 

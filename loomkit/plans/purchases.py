@@ -30,10 +30,12 @@ def customer_spend(purchases: DataFrame) -> DataFrame:
 
 
 def customer_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``customer_id, total_spent`` as double, ascending."""
     return customer_spend(load_purchases(spark, tables_dir))
 
 
 def customer_spend_rounded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``customer_id, total_spent`` as exact DECIMAL(20,2), ascending."""
     return customer_spend_exact(load_purchases(spark, tables_dir))
 
 

@@ -78,26 +78,32 @@ def station_temperature_extremes(readings: DataFrame) -> DataFrame:
 
 
 def min_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``station_id, temperature_f``: the lowest TMIN reading per station in °F."""
     return min_temperature(load_readings(spark, tables_dir))
 
 
 def max_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``station_id, temperature_f``: the highest TMAX reading per station in °F."""
     return max_temperature(load_readings(spark, tables_dir))
 
 
 def min_reading_any_measure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``station_id, temperature_f``: lowest reading of any element, converted as a temperature."""
     return min_reading_any_measure(load_readings(spark, tables_dir))
 
 
 def min_temperature_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``station_id, line``: ``station<TAB>-5.08F`` lines of each station's lowest TMIN."""
     return temperature_report(min_temperature(load_readings(spark, tables_dir)))
 
 
 def max_temperature_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``station_id, line``: ``station<TAB>88.16F`` lines of each station's highest TMAX."""
     return temperature_report(max_temperature(load_readings(spark, tables_dir)))
 
 
 def station_temperature_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``station_id, min_f, max_f`` in one pass."""
     return station_temperature_extremes(load_readings(spark, tables_dir))
 
 

@@ -88,26 +88,32 @@ def word_count_distinct_approx(
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``word, count``: Unicode words, labels stripped to ASCII after counting (labels may repeat)."""
     return word_count(load_text(spark, tables_dir))
 
 
 def word_count_unicode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``word, count``: Unicode words kept whole."""
     return word_count_unicode(load_text(spark, tables_dir))
 
 
 def word_count_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns the ``word, count`` rows of ``word_count_job``, least frequent first."""
     return word_count_sorted(load_text(spark, tables_dir))
 
 
 def word_count_ascii_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``word, count``: lower-cased ASCII words, least frequent first."""
     return word_count_ascii(load_text(spark, tables_dir))
 
 
 def book_token_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``total_tokens, distinct_words`` of the ASCII words."""
     return book_token_total(load_text(spark, tables_dir))
 
 
 def word_count_distinct_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``distinct_words_estimate, total_tokens`` from a merged sketch."""
     return word_count_distinct_approx(load_text(spark, tables_dir))
 
 
