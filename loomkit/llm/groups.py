@@ -15,17 +15,25 @@ def split_large_groups(rows: DataFrame, key: str, limit: int) -> DataFrame:
     cells that together hold every pair of the group's rows.
 
     Such a group is dealt into parts by a hash of ``key``, and each cell gets
-    two parts, so a row is repeated once per part and no cell outgrows a task."""
+    one or two parts, so a row is repeated once per part and no cell outgrows a
+    task.  ``side`` is 0 or 1 in a cell of two parts and null elsewhere: a pair
+    on one side also meets in the cell of its own part."""
     large = rows.groupBy("group").count().where(F.col("count") > limit)
     large = large.select("group", F.ceil(F.col("count") * 2 / limit).cast("int").alias("_parts"))
     dealt = rows.join(large, "group", "left")
     part = F.pmod(F.xxhash64(key), F.col("_parts")).cast("int")
     cells = F.transform(
         F.sequence(F.lit(0), F.col("_parts") - 1),
-        lambda other: F.xxhash64("group", F.least(part, other), F.greatest(part, other)),
+        lambda other: F.struct(
+            F.xxhash64("group", F.least(part, other), F.greatest(part, other)).alias("group"),
+            F.when(part != other, (part > other).cast("int")).alias("side"),
+        ),
+    )
+    whole = F.array(F.struct(F.col("group"), F.lit(None).cast("int").alias("side")))
+    cell = F.explode(F.when(F.col("_parts").isNull(), whole).otherwise(cells))
+    return dealt.withColumn("_cell", cell).select(
+        *[c for c in rows.columns if c != "group"], F.col("_cell.group").alias("group"), F.col("_cell.side").alias("side")
     )
-    own = F.array("group")
-    return dealt.withColumn("group", F.explode(F.when(F.col("_parts").isNull(), own).otherwise(cells))).drop("_parts")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
