@@ -33,15 +33,16 @@ ROWS_PER_RANGE = 5_000_000
 LARGEST_KEY = (1 << 63) - 1
 
 
-def sample_splitters(rows: DataFrame, ranges: int) -> list[int]:
+def sample_splitters(rows: DataFrame, ranges: int, total_bytes: int) -> list[int]:
     """Keys that cut ``rows`` into about ``ranges`` ranges of equal size.
 
-    The rows with the smallest ``-ln(u) / size`` are a sample without
-    replacement, weighted by size; u comes from a hash, so a retried task draws
-    the same rows."""
+    A row is drawn when ``-ln(u) / size`` is small enough, which happens with a
+    chance in proportion to its size, so the sample has its intended length
+    whatever the corpus holds; u comes from a hash, so a retried task draws the
+    same rows."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "key", F.lit(1)), 11) + F.lit(1)) / F.lit(float(1 << 53))
-    sample = rows.orderBy(-F.log(uniform) / F.col("size")).limit(ranges * SAMPLES_PER_RANGE).select("key")
-    keys = sorted(r["key"] for r in sample.collect())
+    drawn = rows.where(-F.log(uniform) / F.col("size") <= ranges * SAMPLES_PER_RANGE / max(1, total_bytes))
+    keys = sorted(r["key"] for r in drawn.select("key").collect())
     return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
 
@@ -82,7 +83,7 @@ def shard_by_size(documents: DataFrame, shards: int = 8) -> DataFrame:
     ).checkpoint()
     total = rows.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
     ranges = max(shards * RANGES_PER_SHARD, total["rows"] // ROWS_PER_RANGE)
-    splitters = sample_splitters(rows, ranges)
+    splitters = sample_splitters(rows, ranges, total["bytes"])
 
     # Texts whose copies overfill a range: fewer than there are ranges.
     share = total["bytes"] / ranges
