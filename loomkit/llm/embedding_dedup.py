@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm.groups import Forest, split_large_groups, whole_groups
+from loomkit.llm.training import draw
 from loomkit.operators.components import connected_components
 from loomkit.sources.tables import read_table
 
@@ -137,7 +138,7 @@ def link_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     spark, total = vectors.sparkSession, vectors.count()
     levels = max(0, int(np.ceil(np.log2(max(1, min(total / LEAF_ROWS, LARGEST_SAMPLE / SAMPLE_PER_LEAF))))))
     size = min(total, SAMPLE_PER_LEAF << levels, LARGEST_SAMPLE)
-    sample = vectors.orderBy(F.xxhash64("id")).limit(size).select("vector").toArrow()["vector"]
+    sample = draw(vectors, "id", size).select("vector").toArrow()["vector"]
     if not total:
         return spark.createDataFrame([], schema)
     width = len(sample[0])

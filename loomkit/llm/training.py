@@ -1,4 +1,4 @@
-"""Samples of labelled documents that classifiers are fitted on."""
+"""Bounded samples that classifiers and other models are fitted on."""
 
 from __future__ import annotations
 
@@ -12,6 +12,18 @@ def is_held_out(key: Column | str) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
 
 
+def chance(key: Column | str) -> Column:
+    """A number from 0 to 1 that depends on the key alone."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(float(1 << 53))
+
+
+def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, the same ones on every run.  The table is thinned
+    to little more than that first, so tasks do not each pass on ``size`` rows."""
+    share = (size + 5 * size**0.5 + 10) / max(1, rows.count())
+    return rows.where(chance(key) <= share).orderBy(F.xxhash64(key), key).limit(size)
+
+
 def labelled_sample(labels: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
     """``(key, label)`` of at most ``per_class`` rows of each label that are
     not held out, the same ones on every run.
@@ -20,8 +32,7 @@ def labelled_sample(labels: DataFrame, key: str, label: str, per_class: int) ->
     the class that most rows have is not sorted as a whole."""
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~is_held_out(key)).select(key, label)
     classes = known.groupBy(label).count()
-    chance = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(float(1 << 53))
-    thinned = known.join(classes, label).where(chance * F.col("count") <= 2 * per_class + 100)
+    thinned = known.join(classes, label).where(chance(key) * F.col("count") <= 2 * per_class + 100)
     rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(key), key))
     return thinned.withColumn("_rank", rank).where(F.col("_rank") <= per_class).select(key, label)
 

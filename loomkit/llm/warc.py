@@ -26,6 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.training import draw
 from loomkit.session import fresh_dir
 from loomkit.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def train_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from a fixed sample of pages, or nothing when
     they are too few to learn from."""
     usual = pages.where(F.length("html").between(1, SAMPLE_CHARACTERS)).select("page_id", "html")
-    sample = usual.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()
+    sample = draw(usual, "page_id", SAMPLE_PAGES).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r["html"].encode() for r in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):
