@@ -36,9 +36,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 ODD_ASCII = [" " + c for c in " \t\n\v\f\r"]
 ODD_ANY = [" " + chr(c) for c in range(0x3001) if chr(c).isspace()]
 
-# A worker forgets the words it has encoded beyond this number, which bounds its
-# memory (about 100 MB) and changes no result.
-MAX_CACHED_WORDS = 500_000
+# Beyond this number a worker forgets the words that do not occur again at once,
+# which bounds its memory (about 120 MB) and changes no result.
+MAX_CACHED_WORDS = 600_000
 
 # Characters of text whose new words are encoded in one walk.
 BLOCK_CHARACTERS = 4_000_000
@@ -185,12 +185,14 @@ class Bpe:
 
     def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of texts that name no special token."""
-        if len(self._chunks) > MAX_CACHED_WORDS:
-            self._chunks.clear()
         if len(self._fits) > 2 * MAX_CACHED_WORDS:
             self._fits.clear()
         cut = [self._cut(text) for text in texts]
-        self._learn([chunk for chunk in set().union(*cut) if chunk not in self._chunks])
+        distinct = set().union(*cut)
+        if len(self._chunks) > MAX_CACHED_WORDS:
+            # What occurs again here is mostly common; the rest was seen once.
+            self._chunks = {chunk: self._chunks[chunk] for chunk in distinct if chunk in self._chunks}
+        self._learn([chunk for chunk in distinct if chunk not in self._chunks])
         for chunks in cut:
             yield b"".join(map(self._chunks.__getitem__, chunks))
 
