@@ -32,7 +32,9 @@ FIRST_TOKEN_PATTERN = r"^(\S++)\s"
 REQUEST_LINEAR_PATTERN = r"\"(\S++)\s(?:(\S++)\s++(\S*)\"|(\S+)\")"
 
 # A bracketed time with either offset sign, and the layout that reads it.
-EVENT_TIME_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
+EVENT_TIME_PATTERN = (
+    r"\[(\d{2}/(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2})\]"
+)
 EVENT_TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 LOG_FIELDS = (
@@ -89,5 +91,9 @@ def event_time(line: Column) -> Column:
     """The UTC instant of the first bracketed ``[dd/Mon/yyyy:HH:mm:ss +hhmm]``
     time in the line (either offset sign), or null when there is none or it is
     not a valid date."""
-    text = F.regexp_extract(line, EVENT_TIME_PATTERN, 1)
-    return F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit(EVENT_TIME_LAYOUT))
+    part = lambda group: F.regexp_extract(line, EVENT_TIME_PATTERN, group)
+    shown = F.try_to_timestamp(F.concat(F.nullif(part(1), F.lit("")), F.lit(" +0000")), F.lit(EVENT_TIME_LAYOUT))
+    # The offset is taken off as a number: any four digits count, also those
+    # that no time zone has.
+    minutes = F.concat(part(2), part(3)).try_cast("int") * 60 + F.concat(part(2), part(4)).try_cast("int")
+    return F.timestamp_seconds(F.unix_seconds(shown) - 60 * minutes)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.session import fresh_dir, shared_work_dir
+from loomkit.session import fresh_dir, remove_dir, shared_work_dir
 
 # A frontier of at most this many vertices is broadcast to the edge scan.
 FRONTIER_BROADCAST_ROWS = 200_000
@@ -76,16 +76,20 @@ def breadth_first(
 
     table = f"loomkit_edges_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = fresh_dir(spark, "edges")
     (
         edges.select("src", "dst", "mult", F.pmod(F.xxhash64("dst"), F.lit(EDGE_SALTS)).alias("salt"))
+        # Dealt like the buckets, so that each bucket is written by one task as one file.
+        .repartition(buckets, "src", "salt")
         .write.bucketBy(buckets, "src", "salt")
-        .option("path", fresh_dir(spark, "edges"))
+        .option("path", folder)
         .saveAsTable(table)
     )
     try:
         return _search(spark, spark.table(table), source, max_depth, target)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+        remove_dir(spark, folder)
 
 
 def _search(spark: SparkSession, graph: DataFrame, source, max_depth: int, target) -> SearchResult:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.text import whitespace_tokens
+from loomkit.operators.components import connected_components
 from loomkit.operators.lookup import attach_to_few, lookup_by_key
 from loomkit.operators.ranking import rows_at_minimum
 from loomkit.operators.traversal import breadth_first, edge_multiset
@@ -83,6 +84,22 @@ def hero_edges(adjacency: DataFrame) -> DataFrame:
     return edge_multiset(adjacency).select("src", "dst")
 
 
+def hero_groups(adjacency: DataFrame) -> DataFrame:
+    """``(hero_id, group_id, group_size)`` of every id in the lines: characters
+    joined by a chain of links, whichever way each is written, share a group
+    named by its smallest id.  One linked to nobody else is a group of one."""
+    edges = adjacency.select("hero_id", F.explode_outer("neighbors").alias("neighbor"))
+    heroes = edges.select(F.explode(F.array("hero_id", "neighbor")).alias("hero_id")).where("hero_id IS NOT NULL")
+    groups = connected_components(edges, "hero_id", "neighbor").withColumnRenamed("id", "hero_id")
+    named = (
+        heroes.distinct()
+        .join(groups, "hero_id", "left")
+        .select("hero_id", F.coalesce("component_id", "hero_id").alias("group_id"))
+    )
+    sizes = named.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return named.join(sizes, "group_id").select("hero_id", "group_id", "group_size")
+
+
 def most_connected_hero(degrees: DataFrame, names: DataFrame) -> DataFrame:
     """The character with the most connections (ties to the smaller id), with
     its name or null."""
@@ -196,6 +213,11 @@ def hero_neighbors_merged_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return hero_neighbors_merged(hero_adjacency(load_links(spark, tables_dir)))
 
 
+def hero_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every character in the graph."""
+    return hero_groups(hero_adjacency(load_links(spark, tables_dir)))
+
+
 def hero_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns ``src, dst``: distinct written edges."""
     return hero_edges(hero_adjacency(load_links(spark, tables_dir)))

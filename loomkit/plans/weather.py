@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.numeric import format_fixed, tenths_celsius_to_fahrenheit
+from loomkit.session import fresh_dir
 from loomkit.sources.tables import read_table
 
 # Element codes of daily minimum and maximum temperature.
@@ -77,6 +78,49 @@ def station_temperature_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
+def rejected_reading() -> Column:
+    """Whether a reading has no value or failed a check."""
+    return F.col("value").isNull() | F.col("q_flag").isNotNull()
+
+
+def monthly_climate(readings: DataFrame) -> DataFrame:
+    """Per station and month: days with a reading, mean high and low in
+    Fahrenheit, and precipitation in mm, from sound readings.  A reading sent
+    again counts once."""
+    elements = {"TMAX": "mean_high_f", "TMIN": "mean_low_f"}
+    value = lambda element: F.when(F.col("element") == element, F.col("value"))
+    sound = readings.where(~rejected_reading() & F.col("element").isin(*elements, "PRCP"))
+    once = sound.groupBy("station_id", "obs_date", "element").agg(F.min("value").alias("value"))
+    # Days come together first, so that counting them needs no distinct.
+    daily = once.groupBy("station_id", "obs_date").agg(*[F.min(value(e)).alias(e) for e in (*elements, "PRCP")])
+    return daily.groupBy("station_id", F.floor(F.col("obs_date") / 100).cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.avg(F.col(e) * 0.1 * 1.8 + 32).alias(name) for e, name in elements.items()],
+        (F.sum("PRCP") / 10).alias("precipitation_mm"),
+    )
+
+
+def monthly_climate_job(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """The monthly climate table; rejected readings go unchanged to a table of
+    their own in ``rejected_dir``, or in a new folder of the work folder."""
+    readings = read_table(spark, tables_dir, "weather_readings")
+    readings.where(rejected_reading()).write.parquet(rejected_dir or fresh_dir(spark, "rejected-readings"))
+    return monthly_climate(readings)
+
+
+MONTHLY_CLIMATE_SQL = """
+WITH sound AS (
+  SELECT DISTINCT station_id, obs_date, element, value FROM weather_readings
+  WHERE value IS NOT NULL AND q_flag IS NULL AND element IN ('TMAX', 'TMIN', 'PRCP')
+)
+SELECT station_id, CAST(obs_date // 100 AS INT) AS month, count(DISTINCT obs_date) AS days,
+  avg(value * 0.1 * 1.8 + 32) FILTER (element = 'TMAX') AS mean_high_f,
+  avg(value * 0.1 * 1.8 + 32) FILTER (element = 'TMIN') AS mean_low_f,
+  sum(value) FILTER (element = 'PRCP') / 10.0 AS precipitation_mm
+FROM sound GROUP BY ALL
+"""
+
+
 def min_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns ``station_id, temperature_f``: the lowest TMIN reading per station in °F."""
     return min_temperature(load_readings(spark, tables_dir))

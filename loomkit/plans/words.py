@@ -68,7 +68,7 @@ def book_token_total(lines: DataFrame, col: str = "text") -> DataFrame:
     """Total ASCII words and distinct ASCII words, from the grouped counts."""
     counted = ascii_words(lines, col).groupBy("word").count()
     return counted.agg(
-        F.sum("count").cast("bigint").alias("total_tokens"),
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_tokens"),
         F.count(F.lit(1)).alias("distinct_words"),
     )
 

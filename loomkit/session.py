@@ -47,6 +47,13 @@ def shared_work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def remove_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made with :func:`fresh_dir` or
+    wrote in this run, on whichever file system it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under :func:`shared_work_dir`."""
     return f"{shared_work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from loomkit.functions.access_log import event_time, log_fields
 from loomkit.plans.access_log import WINDOW_LENGTH, WINDOW_SLIDE, sliding_window
+from loomkit.session import remove_dir
 
 SNAPSHOT_COLUMN = "batch_id"
 
@@ -135,10 +136,18 @@ def start_snapshots(
 ) -> StreamingQuery:
     """Run ``result`` in complete mode; each micro-batch writes the whole
     table as a new snapshot folder ``out_dir/batch_id=<n>``.  A replayed batch
-    overwrites its own snapshot, so the output is exact after a restart."""
+    overwrites its own snapshot, so the output is exact after a restart.  Of the
+    snapshots of one run, only the last two are kept."""
+
+    written: list[str] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}")
+        folder = f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        # The one before stays for readers that have just opened it.
+        written.append(folder)
+        while len(written) > 2:
+            remove_dir(batch.sparkSession, written.pop(0))
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -226,7 +235,7 @@ def run_top_urls(
     parsed = parsed_stream(lines, keep=[time_col] if time_col and time_col != "event_time" else [])
     counts = top_endpoints(endpoint_window_counts(parsed, time_col))
     run(start_snapshots(counts, "top_urls", out_dir, checkpoint_dir))
-    return latest_snapshot(spark, out_dir, counts.schema)
+    return top_endpoints(latest_snapshot(spark, out_dir, counts.schema))
 
 
 def run_top_urls_event_time(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -245,7 +254,7 @@ def run_watermarked_top_urls(
     delay: str = "10 minutes",
 ) -> DataFrame:
     """Event-time window counts with bounded state, appended to ``out_dir``
-    as windows close."""
+    as windows close.  Windows still open when the input ends are not in it."""
     counts = watermarked_endpoint_counts(parsed_stream(lines), delay)
     run(start_append(counts, "top_urls_watermarked", out_dir, checkpoint_dir))
     return read_output(spark, out_dir, counts.schema)

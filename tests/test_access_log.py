@@ -152,3 +152,17 @@ def test_long_junk_lines_parse_quickly(spark):
     assert rows[0].host == ""
     # No closing quote anywhere: the request pattern does not match.
     assert (rows[1].method, rows[1].endpoint, rows[1].protocol) == ("", "", "")
+
+
+@pytest.mark.parametrize(
+    "line,expected",
+    [
+        ("[12/abc/2024:00:00:00 +0000] [12/Mar/2024:00:00:00 +0000]", datetime(2024, 3, 12)),
+        ("[12/Mar/2024:20:00:00 +1900]", datetime(2024, 3, 12, 1)),
+        ("[12/Mar/2024:20:00:00 -0575]", datetime(2024, 3, 13, 2, 15)),
+        ("[31/Feb/2024:20:00:00 -0000]", None),
+    ],
+)
+def test_event_time_takes_named_months_and_any_offset(spark, line, expected):
+    found = access_log.access_log_event_time(_lines(spark, [line])).selectExpr("CAST(event_time AS STRING)").first()[0]
+    assert found == (expected and str(expected))

@@ -1,8 +1,12 @@
+import glob
+import os
 import random
 
 import pytest
 
+from loomkit.operators import traversal
 from loomkit.plans import heroes
+from loomkit.session import fresh_dir, remove_dir
 
 LINES = ["1 2 3", "2 1 4", "3 1 4", "4 2 3", "4 5", "5 4", "6"]
 
@@ -131,3 +135,24 @@ def test_search_without_broadcasting_the_frontier(spark, monkeypatch):
         assert got == ([hit] if hit else [])
         full, _ = python_search(lines, source, None)
         assert dict(heroes.hero_distances_from_source(spark, adjacency, source).collect()) == full
+
+
+def test_groups_join_both_directions_and_keep_loners(spark):
+    rows = [(1, "5 3 "), (2, "9"), (3, "7 5"), (4, "20 20 "), (5, "30 31"), (6, "")]
+    links = spark.createDataFrame(rows, "line_no bigint, line string")
+    found = {r.hero_id: (r.group_id, r.group_size) for r in heroes.hero_groups(heroes.hero_adjacency(links)).collect()}
+    assert found == {3: (3, 3), 5: (3, 3), 7: (3, 3), 9: (9, 1), 20: (20, 1), 30: (30, 2), 31: (30, 2)}
+
+
+def test_search_writes_one_file_per_bucket_and_leaves_none(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(traversal, "fresh_dir", lambda session, label: made.append(fresh_dir(session, label)) or made[-1])
+    seen = []
+    monkeypatch.setattr(traversal, "remove_dir", lambda session, folder: seen.append(len(glob.glob(local(folder) + "/part-*"))) or remove_dir(session, folder))
+    edges = spark.range(3000).selectExpr("id % 50 AS src", "id * 7 % 60 AS dst", "1L AS mult").repartition(20)
+    assert traversal.breadth_first(spark, edges, 0).levels.count() > 1
+    assert 0 < seen[0] <= int(spark.conf.get("spark.sql.shuffle.partitions")) and not os.path.exists(local(made[0]))
+
+
+def local(folder):
+    return folder.removeprefix("file:")

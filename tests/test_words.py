@@ -69,3 +69,7 @@ def test_unicode_counts_match_python_on_book_lines(spark, data_root):
         (regex.sub(r"[^\x00-\x7F]", "", w), n) for w, n in want.items() if regex.sub(r"[^\x00-\x7F]", "", w)
     )
     assert sorted(tuple(r) for r in words.word_count(lines).collect()) == stripped
+
+
+def test_token_total_of_no_words_is_zero(spark):
+    assert tuple(words.book_token_total(_lines(spark, ["", "..."])).first()) == (0, 0)
