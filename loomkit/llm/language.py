@@ -90,9 +90,9 @@ def fit_ftrl(
 
     Keeps, for each weight, the sum of its gradients less what the steps so far
     account for, and the sum of their squares; the weight that minimises the
-    penalised sum follows from these two, and is exactly zero below ``l1``."""
-    data = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
-    shape = (data.shape[1], classes)
+    penalised sum follows from these two, and is exactly zero below ``l1``.
+    Rows with a negative label are left out."""
+    shape = (rows.shape[1] + 1, classes)
     pull, squares, order = np.zeros(shape), np.zeros(shape), np.random.default_rng(0)
 
     def weights() -> np.ndarray:
@@ -101,9 +101,10 @@ def fit_ftrl(
         shrunk = np.sign(pull) * penalty - pull
         return np.where(np.abs(pull) > penalty, shrunk / ((smoothing + np.sqrt(squares)) / rate + l2), 0)
 
+    used = np.flatnonzero(labels >= 0)
     for _ in range(passes):
-        for chosen in np.array_split(order.permutation(len(data)), max(1, len(data) // batch)):
-            now, x = weights(), data[chosen]
+        for chosen in np.array_split(order.permutation(used), max(1, len(used) // batch)):
+            now, x = weights(), np.hstack([rows[chosen], np.ones((len(chosen), 1), rows.dtype)])
             gradient = x.T @ (softmax(x @ now) - np.eye(classes)[labels[chosen]]) / len(chosen)
             step = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / rate
             pull += gradient - step * now
@@ -148,10 +149,12 @@ def train_language_model(documents: DataFrame, key: str = "doc_id") -> LanguageM
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)), np.zeros(0))
     frequency, total = document_frequencies(documents.where(F.col("lang").isNotNull() & ~is_held_out(key)))
     model = LanguageModel(languages, np.log((1 + total) / (1 + frequency)) + 0.1, np.zeros((FEATURES, 1)), np.zeros(1))
-    features = np.stack([model.features(ngram_counts(r["text"])).astype(np.float32) for r in rows])
+    features = np.empty((len(rows), FEATURES), np.float32)
+    for i, row in enumerate(rows):
+        features[i] = model.features(ngram_counts(row["text"]))
     labels = np.array([languages.index(r["lang"]) for r in rows])
     apart = np.random.default_rng(1).random(len(rows)) < 0.2 if len(rows) >= 50 else np.zeros(len(rows), bool)
-    model.weights, model.bias = fit_ftrl(features[~apart], labels[~apart], len(languages))
+    model.weights, model.bias = fit_ftrl(features, np.where(apart, -1, labels), len(languages))
     if apart.any():
         model.temperature = fit_temperature(features[apart] @ model.weights + model.bias, labels[apart])
     return model

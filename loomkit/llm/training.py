@@ -32,7 +32,7 @@ def labelled_sample(labels: DataFrame, key: str, label: str, per_class: int) ->
     the class that most rows have is not sorted as a whole."""
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~is_held_out(key)).select(key, label)
     classes = known.groupBy(label).count()
-    thinned = known.join(classes, label).where(chance(key) * F.col("count") <= 2 * per_class + 100)
+    thinned = known.join(F.broadcast(classes), label).where(chance(key) * F.col("count") <= 2 * per_class + 100)
     rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(key), key))
     return thinned.withColumn("_rank", rank).where(F.col("_rank") <= per_class).select(key, label)
 
