@@ -18,10 +18,34 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from loomkit.plans import access_log, heroes, movies, people, purchases, similarity, weather, words
+from loomkit.plans import (
+    access_log,
+    heroes,
+    keywords,
+    movies,
+    people,
+    purchases,
+    recommendations,
+    similarity,
+    visits,
+    weather,
+    words,
+)
 from loomkit.session import RECOMMENDED_CONF
 
-MODULES = (access_log, heroes, movies, people, purchases, similarity, weather, words)
+MODULES = (
+    access_log,
+    heroes,
+    keywords,
+    movies,
+    people,
+    purchases,
+    recommendations,
+    similarity,
+    visits,
+    weather,
+    words,
+)
 
 
 def jobs() -> dict[str, Callable]:
