@@ -192,16 +192,18 @@ def read_output(spark: SparkSession, out_dir: str, schema: StructType) -> DataFr
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
-    """The newest complete snapshot written by :func:`start_snapshots`; with
-    ``schema``, an empty table of it when none has been written."""
-    try:
-        snapshots = spark.read.parquet(out_dir)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-    newest = snapshots.select(F.max(SNAPSHOT_COLUMN)).scalar()
-    return snapshots.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN)
+    """The newest complete snapshot written by :func:`start_snapshots`, known by
+    the marker that Spark leaves once a write has finished; with ``schema``, an
+    empty table of it when there is none yet."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}=*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
+    folders = [status.getPath().getParent() for status in found]
+    if folders:
+        newest = max(folders, key=lambda folder: int(folder.getName().split("=")[1]))
+        return spark.read.parquet(newest.toString())
+    if schema is None:
+        raise FileNotFoundError(f"no complete snapshot in {out_dir}")
+    return spark.createDataFrame([], schema)
 
 
 def run(query: StreamingQuery) -> None:

@@ -1,6 +1,7 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.plans import access_log
@@ -126,3 +127,12 @@ def test_empty_folder_gives_empty_results(spark, scratch):
     assert counts.count() == 0 and counts.columns == ["status", "count"]
     table = logs.run_log_to_table(spark, logs.text_line_stream(spark, incoming), f"{scratch}/o2", f"{scratch}/c2", keep=())
     assert table.count() == 0 and "endpoint" in table.columns
+
+
+def test_only_complete_snapshots_are_read(spark, scratch):
+    for batch in (2, 10, 11):
+        spark.range(batch).write.parquet(f"{scratch}/batch_id={batch}")
+    os.remove(f"{scratch}/batch_id=11/_SUCCESS")
+    assert logs.latest_snapshot(spark, scratch).count() == 10
+    with pytest.raises(FileNotFoundError):
+        logs.latest_snapshot(spark, f"{scratch}/elsewhere")
