@@ -17,9 +17,11 @@ decode to text with U+FFFD for bytes that are no valid UTF-8.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
@@ -57,6 +59,19 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@contextmanager
+def _no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles, which takes a fifth of the
+    time where millions of words without any are held for a moment."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class Bpe:
     """Encoder and decoder for one tokenizer file."""
 
@@ -84,18 +99,17 @@ class Bpe:
                 self.formed[token] = rank
                 self.parts[token] = pair
                 self.ids[self.token_bytes[token]] = token
-        # The lengths of the tokens that end in given four bytes, longest first.
-        lengths: dict[bytes, set[int]] = {}
-        for data in self.ids:
-            if len(data) > 3:
-                lengths.setdefault(data[-4:], {3, 2, 1}).add(len(data))
-        self._lengths = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
+        # An automaton over the tokens' beginnings: a node is the longest one that
+        # a text ends in.  Nodes, steps and endings are found when first needed.
+        self._beginnings = {data[:n] for data in self.ids for n in range(len(data) + 1)}
+        self._nodes, self._node_of = [b""], {b"": 0}
+        self._steps: dict[int, int] = {}
         self._packed = {i: i.to_bytes(4, "little") for i in self.token_bytes}
 
         self._words = regex.compile(WORD_PATTERN)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._word_starts = regex.compile(r" (?=\S)")
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._forget_fits()
         self._chunks: dict[str, bytes] = {}
 
     def _crossed(self, left: int, right: int, before: int) -> bool:
@@ -121,6 +135,30 @@ class Bpe:
             else:
                 left_until, left = left_at, parts[left][1]
 
+    def _forget_fits(self) -> None:
+        """Start anew with which tokens can follow each other."""
+        self._n_fits = 0
+        self._fits: dict[int, dict[int, bool]] = {}
+        self._endings = [self._ending(data) for data in self._nodes]
+
+    def _ending(self, data: bytes) -> list[tuple[int, int, bytes, dict[int, bool]]]:
+        """The tokens that ``data`` ends in, longest first: length, token, packed
+        id, and for tokens before it whether it can follow them."""
+        found = [(n, self.ids[data[-n:]]) for n in range(len(data), 0, -1) if data[-n:] in self.ids]
+        return [(n, token, self._packed[token], self._fits.setdefault(token, {})) for n, token in found]
+
+    def _step(self, node: int, byte: int) -> int:
+        """The node after one more byte."""
+        data = self._nodes[node] + bytes([byte])
+        while data not in self._beginnings:
+            data = data[1:]
+        if data not in self._node_of:
+            self._node_of[data] = len(self._nodes)
+            self._nodes.append(data)
+            self._endings.append(self._ending(data))
+        to = self._steps[node << 8 | byte] = self._node_of[data]
+        return to
+
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """Packed ids of distinct words.
 
@@ -129,34 +167,37 @@ class Bpe:
         node, and a word keeps what it shares with the one before it.
         """
         encoded = {}
-        ids, fits, lengths_of, short = self.ids, self._fits, self._lengths.get, (3, 2, 1)
-        last, packed, before = [-1], [b""], b""
+        steps, endings = self._steps.get, self._endings
+        nodes, last, packed, before = [0], [-1], [b""], b""
         for word in sorted(words):
             depth = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
                 depth += 1
-            del last[depth + 1 :], packed[depth + 1 :]
-            for end in range(depth + 1, len(word) + 1):
+            del nodes[depth + 1 :], last[depth + 1 :], packed[depth + 1 :]
+            node, end = nodes[-1], depth
+            for byte in word[depth:]:
+                end += 1
+                to = steps(node << 8 | byte)
+                node = self._step(node, byte) if to is None else to
                 # The longest token ending here that the encoding of what
                 # stands before it can be followed by; there is exactly one.
-                for length in lengths_of(word[end - 4 : end], short) if end > 3 else short:
-                    start = end - length
-                    if start < 0 or (token := ids.get(word[start:end])) is None:
-                        continue
-                    if start:
-                        pair = (last[start], token)
-                        fit = fits.get(pair)
+                for length, token, ids, fits in endings[node]:
+                    if length < end:
+                        left = last[end - length]
+                        fit = fits.get(left)
                         if fit is None:
-                            fit = fits[pair] = not self._crossed(*pair, len(self.merge_rank))
+                            fit = fits[left] = not self._crossed(left, token, len(self.merge_rank))
+                            self._n_fits += 1
                         if not fit:
                             continue
+                    nodes.append(node)
                     last.append(token)
-                    packed.append(packed[start] + self._packed[token])
+                    packed.append(packed[end - length] + ids)
                     break
                 else:
-                    raise ValueError(f"the vocabulary has no token for the byte {word[end - 1]}")
+                    raise ValueError(f"the vocabulary has no token for the byte {byte}")
             encoded[word] = packed[-1]
             before = word
         return encoded
@@ -175,24 +216,30 @@ class Bpe:
 
     def _learn(self, new: list[str]) -> None:
         """Encode new chunks and keep their ids."""
-        words = {}
+        single, several = {}, {}
         for chunk in new:
-            whole = chunk[2:] if chunk.startswith("  ") else " " + chunk
-            words[chunk] = [whole.encode()] if chunk.isalpha() else [w.encode() for w in self._words.findall(whole)]
-        encoded = self.encode_words({w for found in words.values() for w in found})
-        for chunk, found in words.items():
-            self._chunks[chunk] = encoded[found[0]] if len(found) == 1 else b"".join([encoded[w] for w in found])
+            if chunk.isalpha():
+                single[chunk] = (" " + chunk).encode()
+            else:
+                whole = chunk[2:] if chunk.startswith("  ") else " " + chunk
+                several[chunk] = [w.encode() for w in self._words.findall(whole)]
+        encoded = self.encode_words(set(single.values()).union(*several.values()))
+        for chunk, word in single.items():
+            self._chunks[chunk] = encoded[word]
+        for chunk, words in several.items():
+            self._chunks[chunk] = b"".join([encoded[w] for w in words])
 
     def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of texts that name no special token."""
-        if len(self._fits) > 2 * MAX_CACHED_WORDS:
-            self._fits.clear()
-        cut = [self._cut(text) for text in texts]
-        distinct = set().union(*cut)
-        if len(self._chunks) > MAX_CACHED_WORDS:
-            # What occurs again here is mostly common; the rest was seen once.
-            self._chunks = {chunk: self._chunks[chunk] for chunk in distinct if chunk in self._chunks}
-        self._learn([chunk for chunk in distinct if chunk not in self._chunks])
+        if self._n_fits > 2 * MAX_CACHED_WORDS:
+            self._forget_fits()
+        with _no_cycle_search():
+            cut = [self._cut(text) for text in texts]
+            distinct = set().union(*cut)
+            if len(self._chunks) > MAX_CACHED_WORDS:
+                # What occurs again here is mostly common; the rest was seen once.
+                self._chunks = {chunk: self._chunks[chunk] for chunk in distinct if chunk in self._chunks}
+            self._learn([chunk for chunk in distinct if chunk not in self._chunks])
         for chunks in cut:
             yield b"".join(map(self._chunks.__getitem__, chunks))
 
