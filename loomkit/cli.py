@@ -3,10 +3,15 @@
     python -m loomkit.cli list
     python -m loomkit.cli similar_movies --tables DIR --movie-id 50 --min-score 0.95
     python -m loomkit.cli word_count_ascii --tables DIR --out DIR/word_counts
+    python -m loomkit.cli stream status_counts --input DIR --out DIR --checkpoint DIR --keep-running
 
 Every ``<name>_job(spark, tables_dir, ...)`` function is a command; its
 keyword parameters become ``--flags`` typed after their defaults.  Results are
 shown (``--show N``) or written as Parquet (``--out``).
+
+``stream`` runs a job over text log files as they land in a folder.  It stops
+after the files present, or with ``--keep-running`` when interrupted, and
+resumes from its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from loomkit.plans import (
     keywords,
     movies,
     people,
+    predictions,
     purchases,
     recommendations,
     similarity,
@@ -32,6 +38,7 @@ from loomkit.plans import (
     words,
 )
 from loomkit.session import RECOMMENDED_CONF
+from loomkit.streaming.logs import LOG_STREAMS, run, start_log_stream
 
 MODULES = (
     access_log,
@@ -39,6 +46,7 @@ MODULES = (
     keywords,
     movies,
     people,
+    predictions,
     purchases,
     recommendations,
     similarity,
@@ -79,6 +87,25 @@ def build_parser(fn: Callable, command: str) -> argparse.ArgumentParser:
     return parser
 
 
+def stream_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="loomkit stream", description=start_log_stream.__doc__)
+    parser.add_argument("job", choices=sorted(LOG_STREAMS))
+    parser.add_argument("--input", dest="in_dir", required=True, help="folder that log files land in")
+    parser.add_argument("--out", dest="out_dir", required=True, help="folder for the results")
+    parser.add_argument("--checkpoint", dest="checkpoint_dir", required=True, help="folder for the stream's progress")
+    parser.add_argument("--name", help="name of the query, if not the job's")
+    parser.add_argument("--keep-running", action="store_true", help="wait for further files until interrupted")
+    parser.add_argument("--files-per-trigger", dest="max_files_per_trigger", type=int)
+    return parser
+
+
+def _session(command: str) -> SparkSession:
+    builder = SparkSession.builder.appName(f"loomkit-{command}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     table = jobs()
@@ -87,17 +114,17 @@ def main(argv: list[str] | None = None) -> int:
             print(name)
         return 0
     command, rest = argv[0], argv[1:]
+    if command == "stream":
+        options = vars(stream_parser().parse_args(rest))
+        run(start_log_stream(_session(f"stream-{options['job']}"), **options))
+        return 0
     if command not in table:
         print(f"unknown job {command!r}; try 'list'", file=sys.stderr)
         return 2
     fn = table[command]
     args = vars(build_parser(fn, command).parse_args(rest))
     tables, show, out = args.pop("tables"), args.pop("show"), args.pop("out")
-    builder = SparkSession.builder.appName(f"loomkit-{command}")
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    result = fn(spark, tables, **{k: v for k, v in args.items() if v is not None})
+    result = fn(_session(command), tables, **{k: v for k, v in args.items() if v is not None})
     if out:
         result.write.mode("error").parquet(out)
     else:

@@ -225,12 +225,12 @@ CROSS JOIN (VALUES (0), (1), (2)) AS k(k)
 """
 
 
-def _window_counts_sql(time_col: str) -> str:
+def _window_counts_sql(time_col: str, condition: str = "true") -> str:
     return f"""
 WITH t AS ({_TIMED_SQL}),
 w AS (
   SELECT time_bucket(INTERVAL 10 SECOND, {time_col}) - k * INTERVAL 10 SECOND AS window_start, endpoint
-  FROM t {_THREE_WINDOWS_SQL} WHERE {time_col} IS NOT NULL)
+  FROM t {_THREE_WINDOWS_SQL} WHERE {time_col} IS NOT NULL AND {condition})
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, endpoint, count(*) AS count
 FROM w GROUP BY window_start, endpoint
 """
@@ -238,6 +238,7 @@ FROM w GROUP BY window_start, endpoint
 
 TOP_URLS_ARRIVAL_TIME_SQL = _window_counts_sql("arrived_at")
 TOP_URLS_EVENT_TIME_SQL = _window_counts_sql("event_time")
+TOP_URLS_TIMELY_SQL = _window_counts_sql("event_time", "arrived_at - event_time BETWEEN INTERVAL 0 HOUR AND INTERVAL 6 HOUR")
 
 DISTINCT_HOSTS_PER_WINDOW_SQL = f"""
 WITH t AS ({_TIMED_SQL}),

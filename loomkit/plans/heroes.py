@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.text import whitespace_tokens
 from loomkit.operators.components import connected_components
+from loomkit.operators.influence import link_influence
 from loomkit.operators.lookup import attach_to_few, lookup_by_key
 from loomkit.operators.ranking import rows_at_minimum
 from loomkit.operators.traversal import breadth_first, edge_multiset
@@ -100,6 +101,17 @@ def hero_groups(adjacency: DataFrame) -> DataFrame:
     return named.join(sizes, "group_id").select("hero_id", "group_id", "group_size")
 
 
+def hero_influence(adjacency: DataFrame, names: DataFrame) -> DataFrame:
+    """``(hero_id, name, influence)`` of every character, neighbours without a
+    line of their own included.  Links from influential characters count for
+    more; how often a link is written does not matter."""
+    links = hero_edges(adjacency).where("src IS NOT NULL AND dst IS NOT NULL")
+    neighbours = adjacency.select(F.explode("neighbors").alias("id"))
+    nodes = adjacency.select(F.col("hero_id").alias("id")).unionByName(neighbours)
+    influence = link_influence(nodes.where("id IS NOT NULL").distinct(), links)
+    return influence.withColumnRenamed("id", "hero_id").join(names, "hero_id", "left").select("hero_id", "name", "influence")
+
+
 def most_connected_hero(degrees: DataFrame, names: DataFrame) -> DataFrame:
     """The character with the most connections (ties to the smaller id), with
     its name or null."""
@@ -218,6 +230,11 @@ def hero_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hero_groups(hero_adjacency(load_links(spark, tables_dir)))
 
 
+def hero_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns ``hero_id, name, influence``: how central each character is to the whole graph."""
+    return hero_influence(hero_adjacency(load_links(spark, tables_dir)), load_names(spark, tables_dir))
+
+
 def hero_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns ``src, dst``: distinct written edges."""
     return hero_edges(hero_adjacency(load_links(spark, tables_dir)))

@@ -10,7 +10,6 @@ exactly-once file sink.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -127,6 +126,40 @@ def watermarked_endpoint_counts(
     )
 
 
+def timely_endpoint_counts(parsed: DataFrame, delay: str = "6 hours") -> DataFrame:
+    """Event-time window counts of the lines that arrived within ``delay`` of
+    the time they record, by their ``arrived_at``; lines from the future and
+    without a time are left out.  In order of arrival none of the counted lines
+    can fall behind the watermark, so state is bounded and counts are exact."""
+    timely = F.expr(f"arrived_at BETWEEN event_time AND event_time + INTERVAL {delay}")
+    return watermarked_endpoint_counts(parsed.where(timely), delay)
+
+
+def start_updates(
+    result: DataFrame,
+    name: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Run ``result`` in update mode; each micro-batch writes only the rows that
+    changed, as a new folder ``out_dir/batch_id=<n>``, which a replayed batch
+    overwrites.  :func:`latest_updates` reads the table they amount to."""
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}")
+
+    writer = (
+        result.writeStream.outputMode("update")
+        .queryName(name)
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(write_changes)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_snapshots(
     result: DataFrame,
     name: str,
@@ -183,29 +216,45 @@ def start_append(
 
 
 def read_output(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """The Parquet rows a query wrote to ``out_dir``, or an empty table of
-    ``schema`` when no micro-batch has written anything yet."""
-    try:
-        return spark.read.parquet(out_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """The Parquet rows a query wrote to ``out_dir``: none before its first
+    micro-batch, and an error where no query has been started."""
+    return spark.read.schema(schema).parquet(out_dir)
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
-    """The newest complete snapshot written by :func:`start_snapshots`, known by
-    the marker that Spark leaves once a write has finished; with ``schema``, an
-    empty table of it when there is none yet."""
+def _complete_batches(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """The folders of finished micro-batches, known by the marker that Spark
+    leaves once a write has finished."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}=*/_SUCCESS")
     found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
     folders = [status.getPath().getParent() for status in found]
-    if folders:
-        newest = max(folders, key=lambda folder: int(folder.getName().split("=")[1]))
-        return spark.read.parquet(newest.toString())
+    return {int(folder.getName().split("=")[1]): folder.toString() for folder in folders}
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete snapshot written by :func:`start_snapshots`; with
+    ``schema``, an empty table of it when there is none yet."""
+    batches = _complete_batches(spark, out_dir)
+    if batches:
+        return spark.read.parquet(batches[max(batches)])
     if schema is None:
         raise FileNotFoundError(f"no complete snapshot in {out_dir}")
     return spark.createDataFrame([], schema)
 
 
+def latest_updates(
+    spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | None = None
+) -> DataFrame:
+    """The newest row of every key among those written by :func:`start_updates`;
+    with ``schema``, an empty table of it when there is none yet."""
+    batches = _complete_batches(spark, out_dir)
+    if not batches:
+        return latest_snapshot(spark, out_dir, schema)
+    changes = spark.read.option("basePath", out_dir).parquet(*batches.values())
+    values = [c for c in changes.columns if c not in (*keys, SNAPSHOT_COLUMN)]
+    newest = F.max_by(F.struct(*values), F.col(SNAPSHOT_COLUMN)).alias("newest")
+    return changes.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger to process
     every file present at its start, then raise its error if it failed."""
@@ -262,6 +311,21 @@ def run_watermarked_top_urls(
     return read_output(spark, out_dir, counts.schema)
 
 
+def run_top_urls_update(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    delay: str = "6 hours",
+) -> DataFrame:
+    """Event-time window counts with bounded state, of which each micro-batch
+    delivers those that changed; windows still open are included.  ``lines``
+    carry their ``arrived_at`` and come in its order."""
+    counts = timely_endpoint_counts(parsed_stream(lines, keep=["arrived_at"]), delay)
+    run(start_updates(counts, "top_urls_update", out_dir, checkpoint_dir))
+    return latest_updates(spark, out_dir, ["window_start", "window_end", "endpoint"], counts.schema)
+
+
 def run_log_to_table(
     spark: SparkSession,
     lines: DataFrame,
@@ -288,3 +352,34 @@ def run_processing_stamp(
     stamped = with_processing_time(lines.select(*keep, "line"))
     run(start_append(stamped, "processing_stamp", out_dir, checkpoint_dir))
     return read_output(spark, out_dir, stamped.schema)
+
+
+def start_log_stream(
+    spark: SparkSession,
+    job: str,
+    in_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    name: str | None = None,
+    keep_running: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start one of :data:`LOG_STREAMS` over the text log files that land in
+    ``in_dir``; a file's modification time counts as its arrival.  The query
+    stops after the files present, or with ``keep_running`` when told to."""
+    build, start = LOG_STREAMS[job]
+    lines = text_line_stream(spark, in_dir, max_files_per_trigger)
+    lines = lines.select("line", F.col("_metadata.file_modification_time").alias("arrived_at"))
+    result = build(parsed_stream(lines, keep=["arrived_at"]))
+    return start(result, name or job, out_dir, checkpoint_dir, available_now=not keep_running)
+
+
+# What each stream makes of the parsed lines, and how it delivers that.
+LOG_STREAMS = {
+    "status_counts": (status_counts, start_snapshots),
+    "top_urls": (lambda parsed: top_endpoints(endpoint_window_counts(parsed)), start_snapshots),
+    "top_urls_event_time": (lambda parsed: endpoint_window_counts(parsed, "event_time"), start_snapshots),
+    "top_urls_watermarked": (watermarked_endpoint_counts, start_append),
+    "top_urls_update": (timely_endpoint_counts, start_updates),
+    "access_log_to_table": (lambda parsed: parsed, start_append),
+}

@@ -2,6 +2,7 @@ import os
 import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loomkit.plans import access_log
@@ -136,3 +137,45 @@ def test_only_complete_snapshots_are_read(spark, scratch):
     assert logs.latest_snapshot(spark, scratch).count() == 10
     with pytest.raises(FileNotFoundError):
         logs.latest_snapshot(spark, f"{scratch}/elsewhere")
+
+
+def test_running_stream_counts_files_as_they_land(spark, scratch):
+    incoming = f"{scratch}/in"
+    _write_files(incoming, ["a.log"])
+    query = logs.start_log_stream(
+        spark, "status_counts", incoming, f"{scratch}/out", f"{scratch}/ckpt", name="landing", keep_running=True
+    )
+    try:
+        query.processAllAvailable()
+        before = logs.latest_snapshot(spark, f"{scratch}/out").agg(F.sum("count")).first()[0]
+        _write_files(incoming, ["d.log"])
+        query.processAllAvailable()
+        assert query.isActive and query.name == "landing"
+    finally:
+        query.stop()
+    after = logs.latest_snapshot(spark, f"{scratch}/out").agg(F.sum("count")).first()[0]
+    assert (before, after) == (len(FILES["a.log"]), len(FILES["a.log"]) + len(FILES["d.log"]))
+
+
+def test_updates_replace_rows_and_keep_open_windows(spark, scratch):
+    def land(part, *lines):
+        rows = [(part, i, *line) for i, line in enumerate(lines)]
+        table = spark.createDataFrame(rows, "file_name string, line_no int, arrived string, line string")
+        table.withColumn("arrived_at", F.to_timestamp("arrived")).write.mode("append").parquet(f"{scratch}/in")
+        stream = logs.table_line_stream(spark, f"{scratch}/in", "arrived_at timestamp, line string")
+        return logs.run_top_urls_update(spark, stream, f"{scratch}/out", f"{scratch}/ckpt", delay="1 hour")
+
+    def line(time, path):
+        return f'10.0.0.1 - - [04/Mar/2024:{time} +0000] "GET {path} HTTP/1.1" 200 1'
+
+    day = "2024-03-04"
+    land("a", (f"{day} 10:00:00", line("09:59:55", "/a")), (f"{day} 10:00:00", line("10:00:01", "/future")))
+    rows = land(
+        "b", (f"{day} 10:30:00", line("09:59:56", "/a")), (f"{day} 11:30:00", line("10:29:59", "/late")), (f"{day} 11:30:00", "junk")
+    ).collect()
+    assert {(r.endpoint, r["count"]) for r in rows} == {("/a", 2)} and len(rows) == 3
+
+
+def test_output_of_no_stream_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        logs.read_output(spark, f"{scratch}/elsewhere", spark.range(1).schema)
