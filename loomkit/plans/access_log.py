@@ -59,25 +59,23 @@ def _bucket_windows(bucket: Column, length_seconds: int, slide_seconds: int) ->
     )
 
 
-def windowed_endpoint_counts(
-    parsed: DataFrame,
-    time_col: str,
-    length_seconds: int = WINDOW_SECONDS,
-    slide_seconds: int = SLIDE_SECONDS,
-) -> DataFrame:
-    """Lines per (sliding window, endpoint) on ``time_col``; rows with a null
-    time are left out.
-
-    Lines are first counted per (slide-sized bucket, endpoint); each bucket
-    count then feeds the ``length / slide`` windows covering it, so no line
-    is copied per window."""
-    per_bucket = (
+def endpoint_bucket_counts(parsed: DataFrame, time_col: str, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """``(bucket, endpoint, n)``: lines per slide-sized piece of time; rows with
+    a null time are left out."""
+    return (
         parsed.where(F.col(time_col).isNotNull())
         .groupBy(F.window(F.col(time_col), f"{slide_seconds} seconds").start.alias("bucket"), "endpoint")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def windows_of_buckets(
+    buckets: DataFrame, length_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
+) -> DataFrame:
+    """Counts per (sliding window, endpoint) from :func:`endpoint_bucket_counts`:
+    each bucket feeds the ``length / slide`` windows covering it."""
     return (
-        per_bucket.select(
+        buckets.select(
             F.explode(_bucket_windows(F.col("bucket"), length_seconds, slide_seconds)).alias("window_start"),
             "endpoint",
             "n",
@@ -93,6 +91,17 @@ def windowed_endpoint_counts(
     )
 
 
+def windowed_endpoint_counts(
+    parsed: DataFrame,
+    time_col: str,
+    length_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+) -> DataFrame:
+    """Lines per (sliding window, endpoint) on ``time_col``, counted per bucket
+    first, so that no line is copied per window."""
+    return windows_of_buckets(endpoint_bucket_counts(parsed, time_col, slide_seconds), length_seconds, slide_seconds)
+
+
 def distinct_hosts_per_window(
     parsed_timed: DataFrame,
     length_seconds: int = WINDOW_SECONDS,

@@ -10,16 +10,26 @@ exactly-once file sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loomkit.functions.access_log import event_time, log_fields
-from loomkit.plans.access_log import WINDOW_LENGTH, WINDOW_SLIDE, sliding_window
+from loomkit.plans.access_log import (
+    WINDOW_LENGTH,
+    WINDOW_SLIDE,
+    endpoint_bucket_counts,
+    sliding_window,
+    windows_of_buckets,
+)
 from loomkit.session import remove_dir
 
 SNAPSHOT_COLUMN = "batch_id"
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, endpoint string, count bigint"
 
 
 def text_line_stream(
@@ -70,34 +80,19 @@ def with_processing_time(df: DataFrame, name: str = "processed_at") -> DataFrame
     return df.withColumn(name, F.current_timestamp())
 
 
-def endpoint_window_counts(
-    parsed: DataFrame,
-    time_col: str | None = None,
-    length: str = WINDOW_LENGTH,
-    slide: str = WINDOW_SLIDE,
-) -> DataFrame:
-    """Lines per (sliding window, endpoint).  Without ``time_col`` the window
-    runs on processing time, as each row is stamped when its micro-batch
-    runs; with it, on that column (rows with a null time are left out)."""
+def running_bucket_counts(parsed: DataFrame, time_col: str | None = None) -> DataFrame:
+    """Lines per endpoint and slide-sized piece of time, from which
+    :func:`windows_of_buckets` makes the sliding windows: state holds each count once
+    rather than once per window.  Without ``time_col`` the time is that of the
+    micro-batch that processes a line."""
     if time_col is None:
         parsed = with_processing_time(parsed, "processing_time")
         time_col = "processing_time"
-    return (
-        parsed.where(F.col(time_col).isNotNull())
-        .groupBy(sliding_window(F.col(time_col), length, slide).alias("w"), "endpoint")
-        .count()
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "endpoint",
-            "count",
-        )
-    )
+    return endpoint_bucket_counts(parsed, time_col)
 
 
 def top_endpoints(counts: DataFrame) -> DataFrame:
-    """The window counts ordered by count, largest first; needs complete
-    output mode."""
+    """Window counts ordered by count, largest first."""
     return counts.orderBy(F.desc("count"), "window_start", "endpoint")
 
 
@@ -126,6 +121,11 @@ def watermarked_endpoint_counts(
     )
 
 
+def top_windows(buckets: DataFrame) -> DataFrame:
+    """The sliding windows of bucket counts, largest counts first."""
+    return top_endpoints(windows_of_buckets(buckets))
+
+
 def timely_endpoint_counts(parsed: DataFrame, delay: str = "6 hours") -> DataFrame:
     """Event-time window counts of the lines that arrived within ``delay`` of
     the time they record, by their ``arrived_at``; lines from the future and
@@ -166,9 +166,10 @@ def start_snapshots(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Run ``result`` in complete mode; each micro-batch writes the whole
-    table as a new snapshot folder ``out_dir/batch_id=<n>``.  A replayed batch
+    table, or what ``shape`` makes of it, as a new snapshot folder ``out_dir/batch_id=<n>``.  A replayed batch
     overwrites its own snapshot, so the output is exact after a restart.  Of the
     snapshots of one run, only the last two are kept."""
 
@@ -176,7 +177,7 @@ def start_snapshots(
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+        (shape(batch) if shape else batch).write.mode("overwrite").parquet(folder)
         # The one before stays for readers that have just opened it.
         written.append(folder)
         while len(written) > 2:
@@ -230,7 +231,7 @@ def _complete_batches(spark: SparkSession, out_dir: str) -> dict[int, str]:
     return {int(folder.getName().split("=")[1]): folder.toString() for folder in folders}
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | str | None = None) -> DataFrame:
     """The newest complete snapshot written by :func:`start_snapshots`; with
     ``schema``, an empty table of it when there is none yet."""
     batches = _complete_batches(spark, out_dir)
@@ -242,7 +243,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None
 
 
 def latest_updates(
-    spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | None = None
+    spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | str | None = None
 ) -> DataFrame:
     """The newest row of every key among those written by :func:`start_updates`;
     with ``schema``, an empty table of it when there is none yet."""
@@ -284,17 +285,16 @@ def run_top_urls(
     """Sliding-window endpoint counts, largest first on every trigger, on
     ``time_col`` or on processing time."""
     parsed = parsed_stream(lines, keep=[time_col] if time_col and time_col != "event_time" else [])
-    counts = top_endpoints(endpoint_window_counts(parsed, time_col))
-    run(start_snapshots(counts, "top_urls", out_dir, checkpoint_dir))
-    return top_endpoints(latest_snapshot(spark, out_dir, counts.schema))
+    run(start_snapshots(running_bucket_counts(parsed, time_col), "top_urls", out_dir, checkpoint_dir, shape=top_windows))
+    return top_endpoints(latest_snapshot(spark, out_dir, WINDOW_SCHEMA))
 
 
 def run_top_urls_event_time(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Sliding-window endpoint counts on the time each line records; every
     window is kept, so late lines still count."""
-    counts = endpoint_window_counts(parsed_stream(lines), "event_time")
-    run(start_snapshots(counts, "top_urls_event_time", out_dir, checkpoint_dir))
-    return latest_snapshot(spark, out_dir, counts.schema)
+    counts = running_bucket_counts(parsed_stream(lines), "event_time")
+    run(start_snapshots(counts, "top_urls_event_time", out_dir, checkpoint_dir, shape=windows_of_buckets))
+    return latest_snapshot(spark, out_dir, WINDOW_SCHEMA)
 
 
 def run_watermarked_top_urls(
@@ -377,8 +377,11 @@ def start_log_stream(
 # What each stream makes of the parsed lines, and how it delivers that.
 LOG_STREAMS = {
     "status_counts": (status_counts, start_snapshots),
-    "top_urls": (lambda parsed: top_endpoints(endpoint_window_counts(parsed)), start_snapshots),
-    "top_urls_event_time": (lambda parsed: endpoint_window_counts(parsed, "event_time"), start_snapshots),
+    "top_urls": (running_bucket_counts, partial(start_snapshots, shape=top_windows)),
+    "top_urls_event_time": (
+        partial(running_bucket_counts, time_col="event_time"),
+        partial(start_snapshots, shape=windows_of_buckets),
+    ),
     "top_urls_watermarked": (watermarked_endpoint_counts, start_append),
     "top_urls_update": (timely_endpoint_counts, start_updates),
     "access_log_to_table": (lambda parsed: parsed, start_append),
