@@ -179,3 +179,15 @@ def test_updates_replace_rows_and_keep_open_windows(spark, scratch):
 def test_output_of_no_stream_is_an_error(spark, scratch):
     with pytest.raises(AnalysisException):
         logs.read_output(spark, f"{scratch}/elsewhere", spark.range(1).schema)
+
+
+@pytest.mark.parametrize("job", sorted(logs.LOG_STREAMS))
+def test_every_log_stream_processes_the_files_present(spark, scratch, job):
+    _write_files(f"{scratch}/in", ["a.log", "b.log"])
+    logs.run(logs.start_log_stream(spark, job, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"))
+    assert os.listdir(f"{scratch}/out")
+    if job == "top_urls_event_time":
+        got = logs.latest_snapshot(spark, f"{scratch}/out")
+        assert got.agg(F.sum("count")).first()[0] == 9
+    if job == "access_log_to_table":
+        assert spark.read.parquet(f"{scratch}/out").count() == 5
