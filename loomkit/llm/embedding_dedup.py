@@ -6,6 +6,10 @@ rarely parted, and several trees make it rarer still.  Vectors are compared
 within the leaves only, all with all, and a link counts when the cosine in
 double precision reaches the threshold.
 
+"Close to a split" is measured by how far apart a linked pair lies, not by how
+crowded a node is.  A node of near copies is so narrow that most of it would go
+to both sides; it stays whole, and all its pairs are compared.
+
 Equal vectors are one vector with a count.  A pair may meet in many leaves; it
 counts in the first that both share, which each leaf can tell by itself, so links
 are counted without listing pairs.
@@ -35,9 +39,13 @@ from loomkit.sources.tables import read_table
 TREES = 6
 LEAF_ROWS = 300
 
-# Share of a node's vectors, on either side of its split, that go to both sides.
+# Share of a node's vectors, on either side of its split, that go to both sides at least.
 SPILL = 0.1
 
+# A node with a larger share of vectors on both sides stays whole: with a share s,
+# its two halves have (1 + s)^2 / 2 times its pairs, which is no fewer from here on.
+LARGEST_SPILL = 2**0.5 - 1
+
 # Vectors that the splits are fitted on: so many a leaf, and so many in all, at most.
 SAMPLE_PER_LEAF = 24
 LARGEST_SAMPLE = 100_000
@@ -50,41 +58,48 @@ LARGEST_GROUP = 6_000
 class Tree:
     """A full binary tree in level order: node i splits into 2i + 1 and 2i + 2
     by ``directions[i]``; projections from ``low`` on go to the second child,
-    those up to ``high`` to the first."""
+    those up to ``high`` to the first.  Nodes that are not ``split`` are leaves."""
 
     directions: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    split: np.ndarray
     levels: int
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every leaf of every vector, as row numbers and leaf numbers."""
         row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         for _ in range(self.levels):
+            inner = self.split[node]
+            ended_row, ended_node, row, node = row[~inner], node[~inner], row[inner], node[inner]
             place = np.einsum("ij,ij->i", vectors[row], self.directions[node])
             first, second = place <= self.high[node], place >= self.low[node]
-            node = np.concatenate([2 * node[first] + 1, 2 * node[second] + 2])
-            row = np.concatenate([row[first], row[second]])
+            node = np.concatenate([ended_node, 2 * node[first] + 1, 2 * node[second] + 2])
+            row = np.concatenate([ended_row, row[first], row[second]])
         return row, node
 
 
-def grow_tree(sample: np.ndarray, levels: int, random: np.random.Generator) -> Tree:
-    """Split the sample in halves by random directions, ``levels`` times.  A
-    node that got no sample splits at zero."""
+def grow_tree(sample: np.ndarray, levels: int, random: np.random.Generator, threshold: float) -> Tree:
+    """Split the sample in halves by random directions, up to ``levels`` times.
+    The band that goes to both sides is as wide as a pair at the threshold
+    typically lies apart along a direction.  A node that got no sample is a leaf."""
     nodes = (1 << levels) - 1
     directions = random.normal(size=(nodes, sample.shape[1])).astype(np.float32)
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    low, high = np.zeros(nodes, np.float32), np.zeros(nodes, np.float32)
+    low, high, split = np.zeros(nodes, np.float32), np.zeros(nodes, np.float32), np.zeros(nodes, bool)
+    reach = np.sqrt(2 * max(0.0, 1 - threshold) / sample.shape[1]) / 2
     members = {0: np.arange(len(sample))}
     for node in range(nodes):
-        own = members.pop(node)
+        own = members.pop(node, ())
+        if not len(own):
+            continue
         place = sample[own] @ directions[node]
-        if len(own):
-            low[node], middle, high[node] = np.quantile(place, [0.5 - SPILL, 0.5, 0.5 + SPILL])
+        least, middle, most = np.quantile(place, [0.5 - SPILL, 0.5, 0.5 + SPILL])
+        low[node], high[node] = min(least, middle - reach), max(most, middle + reach)
+        split[node] = np.mean((place >= low[node]) & (place <= high[node])) < LARGEST_SPILL
+        if split[node]:
             members[2 * node + 1], members[2 * node + 2] = own[place <= middle], own[place > middle]
-        else:
-            members[2 * node + 1] = members[2 * node + 2] = own
-    return Tree(directions, low, high, levels)
+    return Tree(directions, low, high, split, levels)
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -98,7 +113,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def _links_in_group(table: pa.Table, threshold: float) -> tuple[np.ndarray, Forest]:
     """For each vector of a leaf, or a cell of one, the links that count here,
-    copies included; and the trees that all links form."""
+    copies included; and the trees that these links form."""
     unit = _matrix(table["vector"])
     copies = table["copies"].to_numpy()
     side = table["side"].to_numpy()  # NaN where a group is whole
@@ -121,12 +136,13 @@ def _links_in_group(table: pa.Table, threshold: float) -> tuple[np.ndarray, Fore
         left, right = left[kept], right[kept]
         for part in range(0, len(left), 100_000):
             i, j = left[part : part + 100_000], right[part : part + 100_000]
+            new = ~(shared[i] & shared[j]).any(axis=1)
+            i, j = i[new], j[new]
             close = np.einsum("ij,ij->i", unit[i], unit[j]) >= threshold
             i, j = i[close], j[close]
             forest.join(i, j)
-            new = ~(shared[i] & shared[j]).any(axis=1)
-            links += np.bincount(i[new], copies[j[new]], len(unit)).astype(np.int64)
-            links += np.bincount(j[new], copies[i[new]], len(unit)).astype(np.int64)
+            links += np.bincount(i, copies[j], len(unit)).astype(np.int64)
+            links += np.bincount(j, copies[i], len(unit)).astype(np.int64)
     return links, forest
 
 
@@ -144,7 +160,7 @@ def link_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     width = len(sample[0])
     sample = _matrix(sample.filter(pa.compute.equal(pa.compute.list_value_length(sample), width))).astype(np.float32)
     random = np.random.default_rng(0)
-    trees = spark.sparkContext.broadcast([grow_tree(sample, levels, random) for _ in range(TREES)])
+    trees = spark.sparkContext.broadcast([grow_tree(sample, levels, random, threshold) for _ in range(TREES)])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

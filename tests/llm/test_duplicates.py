@@ -117,3 +117,15 @@ def test_vectors_against_all_pairs(spark):
     assert (counted <= close.sum(1)).all() and counted.sum() >= 0.9 * close.sum()
     for i in range(1000, 1000 + len(odd)):
         assert (result[i].n_links, result[i].component_id, result[i].kept) == (0, i, True)
+
+
+def test_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(1)
+    vectors = (rng.normal(size=64) + 0.2 * rng.normal(size=(7000, 64))).astype("f4")
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = near_duplicate_vectors(rows).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum() - len(unit)
+    assert links > 0.9 * len(unit) ** 2
+    assert 0.9 * links <= sum(r.n_links for r in found) <= 1.0001 * links
+    assert {r.component_id for r in found} == {0}
