@@ -15,6 +15,7 @@ score 0; without any labelled document every text has.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,16 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.training import is_held_out, labelled_sample, labelled_texts
+from loomkit.llm.training import is_held_out, labelled_sample
 from loomkit.sources.tables import read_table, spread_small_scan
 
 UNKNOWN = "und"
 FEATURE_BITS = 14
 FEATURES = 1 << FEATURE_BITS
 
-# The training sample: so many documents a language, of so many characters, at most.
+# The training sample: so many documents a language at most.
 PER_LANGUAGE = 600
-LONGEST_TEXT = 20_000
 
 # Odd multipliers that mix up to three neighbouring characters into a feature.
 MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -139,20 +139,33 @@ def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     return sums[:-1], int(sums[-1])
 
 
+def sampled_counts(documents: DataFrame, key: str) -> list[tuple[str, bytes]]:
+    """Language and packed :func:`ngram_counts` of a bounded sample of labelled
+    documents.  Tasks count, so a text of any length reaches the driver as small."""
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        counts = (ngram_counts(text.as_py()).astype("<u4") for text in texts)
+        return pa.array([zlib.compress(count.tobytes(), 1) for count in counts], pa.binary())
+
+    lettered = documents.where(F.col("text").rlike(r"\p{L}"))
+    sample = labelled_sample(lettered, key, "lang", PER_LANGUAGE)
+    rows = lettered.select(key, "text").join(F.broadcast(sample), key).select(key, "lang", packed("text").alias("counts"))
+    return [(r["lang"], bytes(r["counts"])) for r in sorted(rows.collect(), key=lambda r: (r[key], r["counts"]))]
+
+
 def train_language_model(documents: DataFrame, key: str = "doc_id") -> LanguageModel:
     """Fit on ``text`` and ``lang`` of the documents that are not held out."""
-    sample = labelled_sample(documents, key, "lang", PER_LANGUAGE)
-    rows = labelled_texts(documents, sample, key, LONGEST_TEXT).collect()
-    rows = sorted((r for r in rows if any(map(str.isalpha, r["text"]))), key=lambda r: (r[key], r["text"]))
-    languages = sorted({r["lang"] for r in rows})
+    rows = sampled_counts(documents, key)
+    languages = sorted({lang for lang, _ in rows})
     if not rows:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)), np.zeros(0))
     frequency, total = document_frequencies(documents.where(F.col("lang").isNotNull() & ~is_held_out(key)))
     model = LanguageModel(languages, np.log((1 + total) / (1 + frequency)) + 0.1, np.zeros((FEATURES, 1)), np.zeros(1))
     features = np.empty((len(rows), FEATURES), np.float32)
-    for i, row in enumerate(rows):
-        features[i] = model.features(ngram_counts(row["text"]))
-    labels = np.array([languages.index(r["lang"]) for r in rows])
+    for i, (_, counts) in enumerate(rows):
+        features[i] = model.features(np.frombuffer(zlib.decompress(counts), "<u4").astype(float))
+    labels = np.array([languages.index(lang) for lang, _ in rows])
     apart = np.random.default_rng(1).random(len(rows)) < 0.2 if len(rows) >= 50 else np.zeros(len(rows), bool)
     model.weights, model.bias = fit_ftrl(features, np.where(apart, -1, labels), len(languages))
     if apart.any():

@@ -24,13 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.training import is_held_out, labelled_sample, labelled_texts
+from loomkit.llm.training import is_held_out, labelled_texts
 from loomkit.sources.tables import read_table, spread_small_scan
 
-# The training sample: so many documents a label, of so many characters, at most.
+# The training sample: so many documents a label at most, longer ones only where a label has too few.
 PER_LABEL = 1_500
 LONGEST_TEXT = 20_000
 
+# Lines that training reads in a row; longer documents are read in parts.
+LONGEST_CHAIN = 2_000
+
 # Kinds of characters, as counted per line; letters outside Latin-1 are "other".
 LOWER, UPPER, DIGIT, SPACE, STOP, SYMBOL, OTHER = range(7)
 
@@ -117,20 +120,24 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, rate: float = 0
     """Maximise the likelihood of the labels over all documents at once.  Both
     labels weigh the same, and so do long and short documents."""
     found = [line_features(text)[0] for text in texts]
-    kept = sorted((i for i, rows in enumerate(found) if len(rows)), key=lambda i: -len(found[i]))
-    truth = np.asarray(labels, float)[kept]
+    kept = [i for i, rows in enumerate(found) if len(rows)]
+    verdicts = np.asarray(labels, float)[kept]
     moves = np.zeros((2, 2))
-    if len(set(truth.tolist())) < 2:
+    if len(set(verdicts.tolist())) < 2:
         return QualityModel(None, moves)
-    lengths = np.array([len(found[i]) for i in kept])
-    steps, count = int(lengths[0]), len(kept)
-    # Documents side by side, longest first: step t has a prefix of them.
-    rows = np.concatenate([found[i] for i in kept])
+    parts = [(found[i][at : at + LONGEST_CHAIN], i) for i in kept for at in range(0, len(found[i]), LONGEST_CHAIN)]
+    parts.sort(key=lambda part: -len(part[0]))
+    chains, document = [chain for chain, _ in parts], [i for _, i in parts]
+    truth, whole = np.asarray(labels, float)[document], np.array([len(found[i]) for i in document])
+    lengths = np.array([len(chain) for chain in chains])
+    steps, count = int(lengths[0]), len(chains)
+    # Chains side by side, longest first: step t has a prefix of them.
+    rows = np.concatenate(chains)
     place = np.full((steps, count), -1)
     for i, first in enumerate(np.cumsum(lengths) - lengths):
         place[: lengths[i], i] = np.arange(first, first + lengths[i])
     alive = [int((lengths > t).sum()) for t in range(steps)]
-    share = len(truth) / 2 / np.where(truth == 1, (truth == 1).sum(), (truth == 0).sum()) / lengths / count
+    share = 1 / 2 / np.where(truth == 1, (verdicts == 1).sum(), (verdicts == 0).sum()) / whole
     target, importance = np.repeat(truth, lengths), np.repeat(share, lengths)
     weights = np.zeros(rows.shape[1])
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (weights, moves)]
@@ -167,8 +174,8 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, rate: float = 0
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> QualityModel:
     """Fit on a bounded sample of the labelled documents not held out."""
-    sample = labelled_sample(labels, key, "quality", PER_LABEL)
-    rows = sorted(labelled_texts(documents, sample, key, LONGEST_TEXT).collect(), key=lambda r: (r[key], r["text"]))
+    sample = labelled_texts(documents, labels, key, "quality", PER_LABEL, LONGEST_TEXT)
+    rows = sorted(sample.collect(), key=lambda r: (r[key], r["text"]))
     return fit([r["text"] for r in rows], np.array([r["quality"] for r in rows]))
 
 

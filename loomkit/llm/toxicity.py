@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.training import is_held_out, labelled_sample, labelled_texts
+from loomkit.llm.training import is_held_out, labelled_texts
 from loomkit.sources.tables import read_table, spread_small_scan
 
 BUCKETS = 1 << 16
@@ -33,7 +33,7 @@ DIMENSIONS = 4
 NGRAMS = (3, 4, 5)
 PASSAGE_WORDS = 12
 
-# The training sample: so many documents a label, of so many characters, at most.
+# The training sample: so many documents a label at most, longer ones only where a label has too few.
 PER_LABEL = 1_200
 LONGEST_TEXT = 6_000
 
@@ -183,8 +183,8 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 60, rate: float = 0.
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents not held out."""
-    sample = labelled_sample(labels, key, "toxic", PER_LABEL)
-    rows = sorted(labelled_texts(documents, sample, key, LONGEST_TEXT).collect(), key=lambda r: (r[key], r["text"]))
+    sample = labelled_texts(documents, labels, key, "toxic", PER_LABEL, LONGEST_TEXT)
+    rows = sorted(sample.collect(), key=lambda r: (r[key], r["text"]))
     return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows])) if rows else ToxicityModel(None)
 
 

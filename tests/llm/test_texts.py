@@ -5,9 +5,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loomkit.llm import language, quality, toxicity, warc
+from loomkit.llm import language, quality, toxicity, training, warc
 from loomkit.llm.bpe import token_round_trip, tokenizer_path
 from loomkit.llm.packing import best_fill, pack_texts
 from loomkit.llm.sharding import shard_by_size
@@ -107,3 +108,29 @@ def test_classifiers_without_training_rows(spark, scratch, rows):
     for job in (quality.document_quality_job, toxicity.document_toxicity_job):
         found = job(spark, scratch).collect()
         assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
+
+
+def test_classifiers_learn_from_long_documents(spark, scratch):
+    # Word lists made up for this test, repeated to the length of a book.
+    kinds = [("aa", "the quick brown fox jumps over it. ", 0), ("bb", "żółta gęś idzie ścieżką łąki. ", 1)]
+    rows = [(i, (words + f"{i} ") * 1000 + "\n", lang, label) for i in range(60) for lang, words, label in [kinds[i % 2]]]
+    documents = spark.createDataFrame([row[:3] for row in rows], "doc_id bigint, text string, lang string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, label, label) for i, _, _, label in rows]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = language.document_languages_job(spark, scratch).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang, _ in rows}
+    for job in (quality.document_quality_job, toxicity.document_toxicity_job):
+        assert {r.doc_id: r.predicted for r in job(spark, scratch).collect()} == {i: label for i, _, _, label in rows}
+
+
+def test_long_documents_fill_up_a_label(spark, monkeypatch):
+    monkeypatch.setattr(training, "LONGER_TEXTS", 100)
+    sizes = {0: [5, 6, 30, 40, 50, 60], 1: [300, 200], 2: [5] * 9 + [30]}
+    rows = [(key, "x" * size, label) for key, (label, size) in enumerate((k, s) for k, own in sizes.items() for s in own)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    monkeypatch.setattr(training, "is_held_out", lambda key: F.lit(False))
+    found = {}
+    for r in training.labelled_texts(table.drop("label"), table.drop("text"), "doc_id", "label", 5, 10).collect():
+        found.setdefault(r.label, []).append(len(r.text))
+    assert {label: sorted(own) for label, own in found.items()} == {0: [5, 6, 30, 40], 1: [200], 2: [5] * 5}
