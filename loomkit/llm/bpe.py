@@ -105,6 +105,7 @@ class Bpe:
         self._nodes, self._node_of = [b""], {b"": 0}
         self._steps: dict[int, int] = {}
         self._packed = {i: i.to_bytes(4, "little") for i in self.token_bytes}
+        self._sizes = {i: len(data) for i, data in self.token_bytes.items()}
 
         self._words = regex.compile(WORD_PATTERN)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -141,11 +142,11 @@ class Bpe:
         self._fits: dict[int, dict[int, bool]] = {}
         self._endings = [self._ending(data) for data in self._nodes]
 
-    def _ending(self, data: bytes) -> list[tuple[int, int, bytes, dict[int, bool]]]:
-        """The tokens that ``data`` ends in, longest first: length, token, packed
-        id, and for tokens before it whether it can follow them."""
+    def _ending(self, data: bytes) -> list[tuple[int, int, dict[int, bool]]]:
+        """The tokens that ``data`` ends in, longest first: length, token, and for
+        tokens before it whether it can follow them."""
         found = [(n, self.ids[data[-n:]]) for n in range(len(data), 0, -1) if data[-n:] in self.ids]
-        return [(n, token, self._packed[token], self._fits.setdefault(token, {})) for n, token in found]
+        return [(n, token, self._fits.setdefault(token, {})) for n, token in found]
 
     def _step(self, node: int, byte: int) -> int:
         """The node after one more byte."""
@@ -162,20 +163,21 @@ class Bpe:
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """Packed ids of distinct words.
 
-        Sorted words visit their trie depth first: ``last`` and ``packed`` hold
-        the last token and the ids of every prefix on the path to the current
-        node, and a word keeps what it shares with the one before it.
+        Sorted words visit their trie depth first: ``last`` holds the last token
+        of every prefix on the path to the current node, and a word keeps what it
+        shares with the one before it.  Its tokens are read from its end, each
+        from where the one after it starts.
         """
         encoded = {}
-        steps, endings = self._steps.get, self._endings
-        nodes, last, packed, before = [0], [-1], [b""], b""
+        steps, endings, packed, sizes = self._steps.get, self._endings, self._packed, self._sizes
+        nodes, last, before = [0], [-1], b""
         for word in sorted(words):
             depth = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
                 depth += 1
-            del nodes[depth + 1 :], last[depth + 1 :], packed[depth + 1 :]
+            del nodes[depth + 1 :], last[depth + 1 :]
             node, end = nodes[-1], depth
             for byte in word[depth:]:
                 end += 1
@@ -183,7 +185,7 @@ class Bpe:
                 node = self._step(node, byte) if to is None else to
                 # The longest token ending here that the encoding of what
                 # stands before it can be followed by; there is exactly one.
-                for length, token, ids, fits in endings[node]:
+                for length, token, fits in endings[node]:
                     if length < end:
                         left = last[end - length]
                         fit = fits.get(left)
@@ -194,11 +196,14 @@ class Bpe:
                             continue
                     nodes.append(node)
                     last.append(token)
-                    packed.append(packed[end - length] + ids)
                     break
                 else:
                     raise ValueError(f"the vocabulary has no token for the byte {byte}")
-            encoded[word] = packed[-1]
+            ids, end = [], len(word)
+            while end:
+                ids.append(packed[last[end]])
+                end -= sizes[last[end]]
+            encoded[word] = b"".join(ids[::-1])
             before = word
         return encoded
 

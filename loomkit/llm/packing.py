@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.llm.bpe import WORD_PATTERN, Bpe, tokenizer_path
+from loomkit.llm.bpe import WORD_PATTERN, Bpe, load_bpe, tokenizer_path
 from loomkit.sources.tables import read_table, spread_small_scan
 
 # Documents ranked in one window partition, on average.
@@ -138,6 +138,14 @@ def _encoding(definition: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=bpe.special)
 
 
+def _token_ids(text: str, definition: bytes) -> np.ndarray:
+    try:
+        return _encoding(definition).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The compiled encoder gives up on a million blanks in a row.
+        return np.frombuffer(next(load_bpe(definition).encode([text])), "<u4")
+
+
 def window_digests(spark: SparkSession, text: Column | str, tokenizer: str, capacity: int, end_id: int) -> Column:
     """Number of ids of each text with ``end_id`` after it, and the CRC-32 of
     its ids (four bytes each, little-endian) in each window of ``capacity``."""
@@ -147,10 +155,9 @@ def window_digests(spark: SparkSession, text: Column | str, tokenizer: str, capa
 
     @F.arrow_udf("struct<tokens: bigint, crcs: array<bigint>>")
     def digests(texts: pa.Array) -> pa.Array:
-        encode = _encoding(definition.value).encode_to_numpy
         found = []
         for text in texts:
-            ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(_token_ids(text.as_py() or "", definition.value), end_id).astype("<u4")
             crcs = [zlib.crc32(ids[at : at + capacity]) for at in range(0, len(ids), capacity)]
             found.append({"tokens": len(ids), "crcs": crcs})
         return pa.array(found, kind)

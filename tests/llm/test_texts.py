@@ -1,6 +1,7 @@
 """Tokens, packing, shards, archives and classifiers."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loomkit.llm import bpe as bpe_module
 from loomkit.llm import language, quality, toxicity, training, warc
 from loomkit.llm.bpe import token_round_trip, tokenizer_path
 from loomkit.llm.packing import best_fill, pack_texts
@@ -36,6 +38,32 @@ def test_tokens_match_the_library(spark):
         assert rows[i].decoded == (TEXTS[i] or "")
 
 
+def test_long_words_match_the_library():
+    with open(tokenizer_path(), "rb") as file:
+        definition = file.read()
+    bpe, tokenizer = bpe_module.load_bpe(definition), Tokenizer.from_file(tokenizer_path())
+    letters = np.random.default_rng(0).choice(list("ACGT"), 300_000)
+    for text in ("x" * 300_000, "".join(letters), " " * 300_000 + "x", "\n \t" * 100_000):
+        tracemalloc.start()
+        ids = next(bpe.encode([text]))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert most < 100_000_000
+
+
+def test_packing_of_two_million_blanks(spark):
+    texts = [" " * 2_000_000 + "x", "short"]
+    pieces = pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+        assert [p.start for p in own[1:]] == [p.start + p.length for p in own[:-1]]
+        assert sum(p.length for p in own) == len(ids)
+        assert all(p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes()) for p in own)
+
+
 def test_packing_places_every_id_once(spark):
     pieces = pack_texts(documents(spark)).orderBy("sequence_id", "offset").collect()
     ids, filled = [x + [0] for x in reference_ids()], {}
