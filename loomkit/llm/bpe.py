@@ -23,6 +23,7 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from string import punctuation
 
 import pyarrow as pa
 import regex
@@ -100,10 +101,10 @@ class Bpe:
                 self.parts[token] = pair
                 self.ids[self.token_bytes[token]] = token
         # An automaton over the tokens' beginnings: a node is the longest one that
-        # a text ends in.  Nodes, steps and endings are found when first needed.
+        # a text ends in, as (node after each next byte, tokens ending here, bytes).
+        # Nodes and what they hold are found when first needed.
         self._beginnings = {data[:n] for data in self.ids for n in range(len(data) + 1)}
-        self._nodes, self._node_of = [b""], {b"": 0}
-        self._steps: dict[int, int] = {}
+        self._nodes: dict[bytes, tuple[dict, list, bytes]] = {b"": ({}, [], b"")}
         self._packed = {i: i.to_bytes(4, "little") for i in self.token_bytes}
         self._sizes = {i: len(data) for i, data in self.token_bytes.items()}
 
@@ -140,7 +141,8 @@ class Bpe:
         """Start anew with which tokens can follow each other."""
         self._n_fits = 0
         self._fits: dict[int, dict[int, bool]] = {}
-        self._endings = [self._ending(data) for data in self._nodes]
+        for _, endings, data in self._nodes.values():
+            endings[:] = self._ending(data)
 
     def _ending(self, data: bytes) -> list[tuple[int, int, dict[int, bool]]]:
         """The tokens that ``data`` ends in, longest first: length, token, and for
@@ -148,16 +150,14 @@ class Bpe:
         found = [(n, self.ids[data[-n:]]) for n in range(len(data), 0, -1) if data[-n:] in self.ids]
         return [(n, token, self._fits.setdefault(token, {})) for n, token in found]
 
-    def _step(self, node: int, byte: int) -> int:
+    def _step(self, node: tuple[dict, list, bytes], byte: int) -> tuple[dict, list, bytes]:
         """The node after one more byte."""
-        data = self._nodes[node] + bytes([byte])
+        data = node[2] + bytes([byte])
         while data not in self._beginnings:
             data = data[1:]
-        if data not in self._node_of:
-            self._node_of[data] = len(self._nodes)
-            self._nodes.append(data)
-            self._endings.append(self._ending(data))
-        to = self._steps[node << 8 | byte] = self._node_of[data]
+        if data not in self._nodes:
+            self._nodes[data] = ({}, self._ending(data), data)
+        to = node[0][byte] = self._nodes[data]
         return to
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
@@ -169,8 +169,8 @@ class Bpe:
         from where the one after it starts.
         """
         encoded = {}
-        steps, endings, packed, sizes = self._steps.get, self._endings, self._packed, self._sizes
-        nodes, last, before = [0], [-1], b""
+        packed, sizes, latest = self._packed, self._sizes, len(self.merge_rank)
+        nodes, last, before = [self._nodes[b""]], [-1], b""
         for word in sorted(words):
             depth = 0
             for x, y in zip(before, word):
@@ -181,16 +181,15 @@ class Bpe:
             node, end = nodes[-1], depth
             for byte in word[depth:]:
                 end += 1
-                to = steps(node << 8 | byte)
-                node = self._step(node, byte) if to is None else to
+                node = node[0].get(byte) or self._step(node, byte)
                 # The longest token ending here that the encoding of what
                 # stands before it can be followed by; there is exactly one.
-                for length, token, fits in endings[node]:
+                for length, token, fits in node[1]:
                     if length < end:
-                        left = last[end - length]
+                        left = last[-length]
                         fit = fits.get(left)
                         if fit is None:
-                            fit = fits[left] = not self._crossed(left, token, len(self.merge_rank))
+                            fit = fits[left] = not self._crossed(left, token, latest)
                             self._n_fits += 1
                         if not fit:
                             continue
@@ -219,6 +218,21 @@ class Bpe:
         chunks[0] = "  " + chunks[0]
         return chunks
 
+    def _words_of(self, chunk: str) -> list[str]:
+        """The words of a chunk, with the space before it."""
+        words, space = [], " "
+        for line in chunk.split("\n"):
+            letters = line.rstrip(punctuation)
+            if not letters.isalpha():
+                return self._words.findall(chunk[2:] if chunk.startswith("  ") else " " + chunk)
+            words.append(space + letters)
+            if len(letters) < len(line):
+                words.append(line[len(letters) :])
+            words.append("\n")
+            space = ""
+        # Plain words, perhaps with punctuation and more of them on the next lines.
+        return words[:-1]
+
     def _learn(self, new: list[str]) -> None:
         """Encode new chunks and keep their ids."""
         single, several = {}, {}
@@ -226,8 +240,7 @@ class Bpe:
             if chunk.isalpha():
                 single[chunk] = (" " + chunk).encode()
             else:
-                whole = chunk[2:] if chunk.startswith("  ") else " " + chunk
-                several[chunk] = [w.encode() for w in self._words.findall(whole)]
+                several[chunk] = [w.encode() for w in self._words_of(chunk)]
         encoded = self.encode_words(set(single.values()).union(*several.values()))
         for chunk, word in single.items():
             self._chunks[chunk] = encoded[word]
