@@ -17,8 +17,8 @@ are counted without listing pairs.
 Only the splits come from a bounded sample; every vector is indexed.
 
 Defined results: vectors that are null, empty, zero, or hold a null or
-non-finite component, link with nothing, and so do vectors of another length
-than the first of the sample.
+non-finite component, link with nothing.  Vectors of different lengths never link;
+each length has trees of its own.
 """
 
 from __future__ import annotations
@@ -102,6 +102,17 @@ def grow_tree(sample: np.ndarray, levels: int, random: np.random.Generator, thre
     return Tree(directions, low, high, split, levels)
 
 
+def grow_trees(vectors: DataFrame, width: int, total: int, threshold: float) -> list[Tree]:
+    """Trees for the vectors of one length.  A single leaf holds them if they are few."""
+    levels = max(0, int(np.ceil(np.log2(max(1, min(total / LEAF_ROWS, LARGEST_SAMPLE / SAMPLE_PER_LEAF))))))
+    random = np.random.default_rng(0)
+    if not levels:
+        return [grow_tree(np.zeros((0, width), np.float32), 0, random, threshold)]
+    size = min(total, SAMPLE_PER_LEAF << levels, LARGEST_SAMPLE)
+    sample = _matrix(draw(vectors.where(F.size("vector") == width), "id", size).select("vector").toArrow()["vector"])
+    return [grow_tree(sample.astype(np.float32), levels, random, threshold) for _ in range(TREES)]
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A list column of equally long vectors as rows of length one."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -151,30 +162,28 @@ def link_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     ``copies``): rows whose ``links`` add up to an id's links to other vectors,
     and whose ``neighbour`` connect what is linked."""
     schema = "id bigint, neighbour bigint, links bigint"
-    spark, total = vectors.sparkSession, vectors.count()
-    levels = max(0, int(np.ceil(np.log2(max(1, min(total / LEAF_ROWS, LARGEST_SAMPLE / SAMPLE_PER_LEAF))))))
-    size = min(total, SAMPLE_PER_LEAF << levels, LARGEST_SAMPLE)
-    sample = draw(vectors, "id", size).select("vector").toArrow()["vector"]
-    if not total:
+    spark = vectors.sparkSession
+    totals = dict(vectors.groupBy(F.size("vector")).count().collect())
+    if not totals:
         return spark.createDataFrame([], schema)
-    width = len(sample[0])
-    sample = _matrix(sample.filter(pa.compute.equal(pa.compute.list_value_length(sample), width))).astype(np.float32)
-    random = np.random.default_rng(0)
-    trees = spark.sparkContext.broadcast([grow_tree(sample, levels, random, threshold) for _ in range(TREES)])
+    forests = spark.sparkContext.broadcast(
+        {width: (i * TREES, grow_trees(vectors, width, n, threshold)) for i, (width, n) in enumerate(sorted(totals.items()))}
+    )
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit = _matrix(batch["vector"]).astype(np.float32)
-            found = [tree.leaves(unit) for tree in trees.value]
-            row = np.concatenate([rows for rows, _ in found])
-            leaf = np.concatenate([leaves + (number << 32) for number, (_, leaves) in enumerate(found)])
-            order = np.argsort(row, kind="stable")
-            offsets = np.r_[0, np.cumsum(np.bincount(row, minlength=len(unit)))].astype(np.int32)
-            homes = pa.ListArray.from_arrays(pa.array(offsets), pa.array(leaf[order]))
-            columns = [batch["id"], batch["vector"], batch["copies"], homes]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "copies", "homes"])
+            sizes = np.asarray(pa.compute.list_value_length(batch["vector"]))
+            for width in np.unique(sizes):
+                own = batch.filter(pa.array(sizes == width))
+                unit = _matrix(own["vector"]).astype(np.float32)
+                first, trees = forests.value[width]
+                found = [tree.leaves(unit) for tree in trees]
+                row = np.concatenate([rows for rows, _ in found])
+                leaf = np.concatenate([leaves + (number << 32) for number, (_, leaves) in enumerate(found, first)])
+                order = np.argsort(row, kind="stable")
+                offsets = np.r_[0, np.cumsum(np.bincount(row, minlength=len(unit)))].astype(np.int32)
+                homes = pa.ListArray.from_arrays(pa.array(offsets), pa.array(leaf[order]))
+                yield pa.RecordBatch.from_arrays([*own.columns, homes], [*own.schema.names, "homes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1):
@@ -186,8 +195,7 @@ def link_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
                 columns = [ids[first + told], ids[first + forest.root[told]], links[told]]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "neighbour", "links"])
 
-    usable = vectors.where(F.size("vector") == width)
-    routed = usable.mapInArrow(route, "id bigint, vector array<float>, copies bigint, homes array<bigint>")
+    routed = vectors.select("id", "vector", "copies").mapInArrow(route, "id bigint, vector array<float>, copies bigint, homes array<bigint>")
     placed = routed.withColumn("leaf", F.explode("homes")).withColumn("group", F.col("leaf"))
     cells = split_large_groups(placed, "id", LARGEST_GROUP)
     return cells.repartition("group").sortWithinPartitions("group").mapInArrow(compare, schema)

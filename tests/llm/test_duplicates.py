@@ -119,6 +119,22 @@ def test_vectors_against_all_pairs(spark):
         assert (result[i].n_links, result[i].component_id, result[i].kept) == (0, i, True)
 
 
+def test_each_vector_length_keeps_its_links(spark):
+    rng = np.random.default_rng(2)
+    rows, close = [], {}
+    for width, count in ((16, 700), (24, 400), (3, 20)):
+        vectors = rng.normal(size=(count // 2, width))
+        vectors = np.vstack([vectors, vectors + 0.1 * rng.normal(size=vectors.shape)]).astype("f4")
+        unit = vectors.astype("f8") / np.linalg.norm(vectors.astype("f8"), axis=1)[:, None]
+        close |= {len(rows) + i: n - 1 for i, n in enumerate((unit @ unit.T >= 0.9).sum(1).tolist())}
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    links = {r.vec_id: r.n_links for r in found}
+    assert all(links[i] <= n for i, n in close.items())
+    for own in (range(700), range(700, 1100), range(1100, 1120)):
+        assert sum(links[i] for i in own) >= 0.97 * sum(close[i] for i in own) > 0
+
+
 def test_large_group_of_near_copies_keeps_its_links(spark):
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=64) + 0.2 * rng.normal(size=(7000, 64))).astype("f4")
