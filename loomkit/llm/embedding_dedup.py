@@ -40,10 +40,16 @@ TREES = 6
 LEAF_ROWS = 300
 
 # Share of a node's vectors, on either side of its split, that go to both sides at least.
-SPILL = 0.1
+SPILL = 0.07
 
-# A node with a larger share of vectors on both sides stays whole: with a share s,
-# its two halves have (1 + s)^2 / 2 times its pairs, which is no fewer from here on.
+# The band of vectors that go to both sides, in typical distances of a pair at the
+# threshold.  All trees together then part 1 in 200 such pairs, of 64 components each, at
+# 12 levels; a band of 1 parts none and copies each vector twice as often.
+BAND = 0.7
+
+# A node with a larger share of vectors so close to its split that a pair at the
+# threshold may lie across stays whole: with a share s on both sides, its two halves
+# would have (1 + s)^2 / 2 times its pairs, which is no fewer from here on.
 LARGEST_SPILL = 2**0.5 - 1
 
 # Vectors that the splits are fitted on: so many a leaf, and so many in all, at most.
@@ -81,7 +87,7 @@ class Tree:
 
 def grow_tree(sample: np.ndarray, levels: int, random: np.random.Generator, threshold: float) -> Tree:
     """Split the sample in halves by random directions, up to ``levels`` times.
-    The band that goes to both sides is as wide as a pair at the threshold
+    How wide a band goes to both sides depends on how far a pair at the threshold
     typically lies apart along a direction.  A node that got no sample is a leaf."""
     nodes = (1 << levels) - 1
     directions = random.normal(size=(nodes, sample.shape[1])).astype(np.float32)
@@ -95,8 +101,8 @@ def grow_tree(sample: np.ndarray, levels: int, random: np.random.Generator, thre
             continue
         place = sample[own] @ directions[node]
         least, middle, most = np.quantile(place, [0.5 - SPILL, 0.5, 0.5 + SPILL])
-        low[node], high[node] = min(least, middle - reach), max(most, middle + reach)
-        split[node] = np.mean((place >= low[node]) & (place <= high[node])) < LARGEST_SPILL
+        low[node], high[node] = min(least, middle - BAND * reach), max(most, middle + BAND * reach)
+        split[node] = np.mean(np.abs(place - middle) <= reach) < LARGEST_SPILL
         if split[node]:
             members[2 * node + 1], members[2 * node + 2] = own[place <= middle], own[place > middle]
     return Tree(directions, low, high, split, levels)
