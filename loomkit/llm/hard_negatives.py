@@ -44,6 +44,9 @@ ANCHOR_BITS = 6
 # Pairs of an anchor and a row whose codes are compared at a time, and pairs scored at a time.
 COMPARED, SCORED = 250_000, 50_000
 
+# Where one in so many pairs must be scored, scoring all of them at once is faster.
+MANY = 20
+
 LARGEST = 2**63 - 1
 
 FOUND = "anchor bigint, place int, id bigint, score bigint"
@@ -198,9 +201,14 @@ def _scan(
 def _score_likely(found: Best, group: Callable, anchors: Anchors, ids: np.ndarray, vectors: np.ndarray, likely: np.ndarray) -> None:
     """Score the pairs marked in ``likely`` and offer them to the groups they belong to."""
     left, right = np.nonzero(likely)
+    whole = None
+    if len(left) * MANY > likely.size and anchors.length.max() * np.linalg.norm(vectors, axis=1).max() < 2**52:
+        whole = anchors.vector @ vectors.T  # exact, as no sum passes 2^52
     for at in range(0, len(left), SCORED):
         i, j = left[at : at + SCORED], right[at : at + SCORED]
-        for groups, kept, score in group(i, j, exact_scores(anchors.vector[i], vectors[j])):
+        scores = exact_scores(anchors.vector[i], vectors[j]) if whole is None else whole[i, j].astype(np.int64)
+        for groups, kept, score in group(i, j, scores):
+            kept &= score >= found.floor[groups]
             found.add(groups[kept], ids[j][kept], score[kept])
 
 
