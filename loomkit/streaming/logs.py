@@ -27,10 +27,14 @@ from loomkit.plans.access_log import (
     windows_of_buckets,
 )
 from loomkit.session import remove_dir
+from loomkit.streaming.keyed_table import BATCH_COLUMN, KeyedTable, complete_batches, start_replacing
 
-SNAPSHOT_COLUMN = "batch_id"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, endpoint string, count bigint"
 
+# How window counts lie in a table whose rows are replaced: a late line changes windows of
+# one or two hours, so little is written anew.
+WINDOW_TABLE = {"keys": ["window_start", "window_end", "endpoint"], "part": "unix_timestamp(window_start) DIV 3600"}
+
 
 def text_line_stream(
     spark: SparkSession,
@@ -135,31 +139,6 @@ def timely_endpoint_counts(parsed: DataFrame, delay: str = "6 hours") -> DataFra
     return watermarked_endpoint_counts(parsed.where(timely), delay)
 
 
-def start_updates(
-    result: DataFrame,
-    name: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Run ``result`` in update mode; each micro-batch writes only the rows that
-    changed, as a new folder ``out_dir/batch_id=<n>``, which a replayed batch
-    overwrites.  :func:`latest_updates` reads the table they amount to."""
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}")
-
-    writer = (
-        result.writeStream.outputMode("update")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_changes)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def start_snapshots(
     result: DataFrame,
     name: str,
@@ -176,7 +155,7 @@ def start_snapshots(
     written: list[str] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}"
+        folder = f"{out_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
         (shape(batch) if shape else batch).write.mode("overwrite").parquet(folder)
         # The one before stays for readers that have just opened it.
         written.append(folder)
@@ -222,19 +201,10 @@ def read_output(spark: SparkSession, out_dir: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(out_dir)
 
 
-def _complete_batches(spark: SparkSession, out_dir: str) -> dict[int, str]:
-    """The folders of finished micro-batches, known by the marker that Spark
-    leaves once a write has finished."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{SNAPSHOT_COLUMN}=*/_SUCCESS")
-    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
-    folders = [status.getPath().getParent() for status in found]
-    return {int(folder.getName().split("=")[1]): folder.toString() for folder in folders}
-
-
 def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | str | None = None) -> DataFrame:
     """The newest complete snapshot written by :func:`start_snapshots`; with
     ``schema``, an empty table of it when there is none yet."""
-    batches = _complete_batches(spark, out_dir)
+    batches = complete_batches(spark, out_dir)
     if batches:
         return spark.read.parquet(batches[max(batches)])
     if schema is None:
@@ -242,20 +212,6 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | str
     return spark.createDataFrame([], schema)
 
 
-def latest_updates(
-    spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | str | None = None
-) -> DataFrame:
-    """The newest row of every key among those written by :func:`start_updates`;
-    with ``schema``, an empty table of it when there is none yet."""
-    batches = _complete_batches(spark, out_dir)
-    if not batches:
-        return latest_snapshot(spark, out_dir, schema)
-    changes = spark.read.option("basePath", out_dir).parquet(*batches.values())
-    values = [c for c in changes.columns if c not in (*keys, SNAPSHOT_COLUMN)]
-    newest = F.max_by(F.struct(*values), F.col(SNAPSHOT_COLUMN)).alias("newest")
-    return changes.groupBy(*keys).agg(newest).select(*keys, "newest.*")
-
-
 def run(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger to process
     every file present at its start, then raise its error if it failed."""
@@ -319,11 +275,11 @@ def run_top_urls_update(
     delay: str = "6 hours",
 ) -> DataFrame:
     """Event-time window counts with bounded state, of which each micro-batch
-    delivers those that changed; windows still open are included.  ``lines``
+    replaces those that changed; windows still open are included.  ``lines``
     carry their ``arrived_at`` and come in its order."""
     counts = timely_endpoint_counts(parsed_stream(lines, keep=["arrived_at"]), delay)
-    run(start_updates(counts, "top_urls_update", out_dir, checkpoint_dir))
-    return latest_updates(spark, out_dir, ["window_start", "window_end", "endpoint"], counts.schema)
+    run(start_replacing(counts, "top_urls_update", out_dir, checkpoint_dir, **WINDOW_TABLE))
+    return KeyedTable(spark, out_dir, **WINDOW_TABLE).read(counts.schema)
 
 
 def run_log_to_table(
@@ -383,6 +339,6 @@ LOG_STREAMS = {
         partial(start_snapshots, shape=windows_of_buckets),
     ),
     "top_urls_watermarked": (watermarked_endpoint_counts, start_append),
-    "top_urls_update": (timely_endpoint_counts, start_updates),
+    "top_urls_update": (timely_endpoint_counts, partial(start_replacing, **WINDOW_TABLE)),
     "access_log_to_table": (lambda parsed: parsed, start_append),
 }
