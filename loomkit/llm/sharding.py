@@ -30,6 +30,9 @@ SAMPLES_PER_RANGE = 8
 # Rows ranked in one window partition, on average, before ranges get finer.
 ROWS_PER_RANGE = 5_000_000
 
+# Rows that are always ranked in one window partition.
+LEAST_ROWS = 1_000
+
 LARGEST_KEY = (1 << 63) - 1
 
 
@@ -102,16 +105,25 @@ def shard_by_size(documents: DataFrame, shards: int = 8) -> DataFrame:
 
     sums = placed.groupBy("unit").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
     shard_of = deal_out([(u["unit"], u["bytes"]) for u in sums], shards)
+    # Many short texts can share a unit, so one with more rows than its share is
+    # ranked in blocks.  There are fewer of these than ranges.
+    most = max(LEAST_ROWS, 2 * total["rows"] // ranges)
+    crowded = [(u["unit"], -(-u["rows"] // most)) for u in sums if u["rows"] > most]
+    crowded = spark.createDataFrame(crowded, "unit int, blocks int")
+    block = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("blocks")).cast("int"), F.lit(0))
+    placed = placed.join(F.broadcast(crowded), "unit", "left").withColumn("block", block)
+    counts = {(u["unit"], 0): u["rows"] for u in sums if u["rows"] <= most}
+    counts |= {(unit, at): n for unit, at, n in placed.where("blocks > 0").groupBy("unit", "block").count().collect()}
     starts, filled = [], [0] * shards
-    for unit in sorted(sums, key=lambda u: u["unit"]):
-        shard = shard_of[unit["unit"]]
-        starts.append((unit["unit"], shard, filled[shard]))
-        filled[shard] += unit["rows"]
-    places = spark.createDataFrame(starts, "unit int, shard int, first_slot bigint")
-    rank = F.row_number().over(Window.partitionBy("unit").orderBy("key", "doc_id"))
+    for (unit, at), n in sorted(counts.items()):
+        shard = shard_of[unit]
+        starts.append((unit, at, shard, filled[shard]))
+        filled[shard] += n
+    places = spark.createDataFrame(starts, "unit int, block int, shard int, first_slot bigint")
+    rank = F.row_number().over(Window.partitionBy("unit", "block").orderBy("key", "doc_id"))
     return (
         placed.withColumn("rank", rank)
-        .join(F.broadcast(places), "unit")
+        .join(F.broadcast(places), ["unit", "block"])
         .select("doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("rank") - 1).alias("slot"))
     )
 

@@ -5,12 +5,14 @@ each record after it is a frame of its own, so a reader can decode any record
 alone.  The dictionary is trained on a bounded sample of pages.
 
 Archives are written by Spark's text sink, which works on every file system
-Spark can write to and leaves no partial file behind a lost executor: a record's
-frame is one line, and the "line separator" is an empty skippable frame, which
-every Zstandard decoder passes over.
+Spark can write to and leaves no partial file behind a lost executor: an archive
+is one line in a file of its own, and the "line separator" is an empty skippable
+frame, which every Zstandard decoder passes over.  A partition starts a new archive
+whenever one is full, so any can be read back in one piece.
 
 Defined results: null html is an empty payload; a null url becomes
-``about:blank``; a damaged archive raises ValueError.
+``about:blank``; a damaged archive raises ValueError.  Rows that repeat a page each
+get a record, and so do rows without an id, which never refer to another.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm.training import draw
@@ -42,11 +44,14 @@ DICTIONARY_BYTES = 65_536
 SAMPLE_PAGES = 400
 SAMPLE_CHARACTERS = 20_000
 
+# Compressed records of an archive, about, before the next one is begun.
+ARCHIVE_BYTES = 64_000_000
+
 # Payloads below this size are always stored, as a reference would save nothing.
 SHORTEST_SHARED = 100
 
 VERSION = b"WARC/1.1"
-RECORD_ID = "<urn:page:%d>"
+RECORD_ID = "<urn:page:%s>"
 RECORD_SCHEMA = (
     "record_type string, page_id bigint, url string, payload binary, payload_bytes bigint, "
     "payload_digest string, refers_to bigint"
@@ -64,23 +69,26 @@ def train_dictionary(pages: DataFrame) -> bytes:
         return b""
 
 
+def payload_digest() -> Column:
+    return F.sha2(F.col("html").cast("binary"), 256).alias("digest")
+
+
 def repeated_payloads(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload another page with a
+    """``(page_id, digest, refers_to)`` of pages whose payload another page with a
     smaller id has too.  Only ids and digests are shuffled."""
-    html = F.col("html").cast("binary")
-    digests = pages.where(F.octet_length("html") >= SHORTEST_SHARED).select("page_id", F.sha2(html, 256).alias("digest"))
+    digests = pages.where(F.octet_length("html") >= SHORTEST_SHARED).select("page_id", payload_digest()).distinct()
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages"))
-    return digests.join(first.where("pages > 1"), "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    return digests.join(first.where("pages > 1"), "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")
 
 
-def write_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit that keeps
     only the HTTP headers and names the record with the same payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": RECORD_ID % page_id,
+        "WARC-Record-ID": RECORD_ID % ("" if page_id is None else page_id),
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe="!#$%&'()*+,/:;=?@[]~"),
         "WARC-Payload-Digest": "sha256:" + hashlib.sha256(payload).hexdigest(),
@@ -117,7 +125,8 @@ def read_record(data: bytes) -> dict:
     digest, stored = fields["warc-payload-digest"].removeprefix("sha256:"), fields["warc-type"] == "response"
     if stored and (len(payload) != int(http["content-length"]) or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"{fields['warc-record-id']}: the payload has another length or digest than its headers say")
-    page = lambda name: int(fields[name].removesuffix(">").rpartition(":")[2]) if name in fields else None
+    number = lambda name: fields.get(name, "").removesuffix(">").rpartition(":")[2]
+    page = lambda name: int(number(name)) if number(name) else None
     return {
         "record_type": fields["warc-type"],
         "page_id": page("warc-record-id"),
@@ -174,28 +183,33 @@ def read_archive(archive: bytes) -> Iterator[dict]:
 
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write ``pages`` (page_id, url, html) as archives into a new ``folder``,
-    one per partition, each payload once."""
+    at least one per partition, each payload once."""
     dictionary = train_dictionary(pages)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options, begun = {}, False
+        options, start = {}, []
         if dictionary:
             options["dict_data"] = zstandard.ZstdCompressionDict(dictionary)
+            content = zstandard.ZstdCompressor().compress(dictionary)
+            start = [struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content]
         encoder = zstandard.ZstdCompressor(level=3, write_checksum=True, **options)
+        archive, size = [], 0
         for batch in batches:
-            found = []
-            if dictionary and not begun:
-                content = zstandard.ZstdCompressor().compress(dictionary)
-                found.append(struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content)
-            begun = True
             for page, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
-                found.append(encoder.compress(write_record(page, url, (html or "").encode(), refers_to, date)))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["frame"])
-
-    records = pages.join(repeated_payloads(pages), "page_id", "left").select("page_id", "url", "html", "refers_to")
-    lines = records.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string"))
-    lines.write.option("lineSep", EMPTY_FRAME.decode()).option("compression", "none").text(folder)
+                archive.append(encoder.compress(write_record(page, url, (html or "").encode(), refers_to, date)))
+                size += len(archive[-1])
+                if size >= ARCHIVE_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(start + archive)], pa.binary())], ["archive"])
+                    archive, size = [], 0
+        if archive:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(start + archive)], pa.binary())], ["archive"])
+
+    marked = pages.select("page_id", "url", "html", payload_digest())
+    records = marked.join(repeated_payloads(pages), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
+    lines = records.mapInArrow(compress, "archive binary").select(F.col("archive").cast("string"))
+    writer = lines.write.option("lineSep", EMPTY_FRAME.decode()).option("compression", "none")
+    writer.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

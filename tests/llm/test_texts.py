@@ -95,11 +95,25 @@ def test_shards_are_even_and_gapless(spark):
     assert shard_by_size(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_archives_round_trip(spark, scratch):
+def test_empty_texts_are_ranked_in_blocks(spark):
+    texts = [None if i % 2 else f"text {i} " * 20 for i in range(6000)]
+    rows = shard_by_size(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 8).collect()
+    slots = {}
+    for r in rows:
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert len(rows) == 6000 and all(sorted(own) == list(range(len(own))) for own in slots.values())
+    assert len({r.shard for r in rows if texts[r.doc_id] is None}) == 1
+
+
+@pytest.mark.parametrize("archive_bytes", [warc.ARCHIVE_BYTES, 700])
+def test_archives_round_trip(spark, scratch, monkeypatch, archive_bytes):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", archive_bytes)
     html = [None, "", "short", "short", "<p>é</p>" * 40, "<p>é</p>" * 40, *(f"<html>page {i} {i * i}</html>" * 9 for i in range(60))]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a/{i} é", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
     folder = os.path.join(scratch, "archives")
-    warc.write_archives(pages, folder)
+    warc.write_archives(pages.coalesce(1), folder)
+    files = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert len(files) == 1 if archive_bytes > 700 else len(files) > 5
     rows = {r.page_id: r for r in warc.read_archives(spark, folder).collect()}
     assert len(rows) == len(html)
     for i, r in rows.items():
@@ -108,6 +122,16 @@ def test_archives_round_trip(spark, scratch):
         assert i == 5 or bytes(r.payload).decode() == (html[i] or "")
 
 
+def test_archives_keep_repeated_rows_and_rows_without_id(spark, scratch):
+    page = "<p>made up for this test</p>" * 9
+    rows = [(1, page), (2, page), (2, page), (2, page + "other"), (None, page), (None, None)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, html string").selectExpr("page_id", "null AS url", "html"), f"{scratch}/a")
+    found = warc.read_archives(spark, f"{scratch}/a").collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in found) == [
+        (0, 0, 0), (0, len(page), 0), (1, len(page), 0), (2, len(page), 1), (2, len(page), 1), (2, len(page) + 5, 0),
+    ]
+
+
 def test_damaged_records_are_refused():
     record = warc.write_record(1, "http://a", b"payload", None, "2024-01-01T00:00:00Z")
     assert warc.read_record(record)["payload"] == b"payload"
