@@ -31,8 +31,10 @@ UNKNOWN = "und"
 FEATURE_BITS = 14
 FEATURES = 1 << FEATURE_BITS
 
-# The training sample: so many documents a language at most.
+# The training sample: so many documents a language at most, and so many in all, which
+# take 64 KB each on the driver.
 PER_LANGUAGE = 600
+LARGEST_SAMPLE = 6_000
 
 # Odd multipliers that mix up to three neighbouring characters into a feature.
 MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -149,7 +151,8 @@ def sampled_counts(documents: DataFrame, key: str) -> list[tuple[str, bytes]]:
         return pa.array([zlib.compress(count.tobytes(), 1) for count in counts], pa.binary())
 
     lettered = documents.where(F.col("text").rlike(r"\p{L}"))
-    sample = labelled_sample(lettered, key, "lang", PER_LANGUAGE)
+    languages = documents.where(F.col("lang").isNotNull()).select("lang").distinct().count()
+    sample = labelled_sample(lettered, key, "lang", max(1, min(PER_LANGUAGE, LARGEST_SAMPLE // max(1, languages))))
     rows = lettered.select(key, "text").join(F.broadcast(sample), key).select(key, "lang", packed("text").alias("counts"))
     return [(r["lang"], bytes(r["counts"])) for r in sorted(rows.collect(), key=lambda r: (r[key], r["counts"]))]
 

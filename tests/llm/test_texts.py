@@ -176,6 +176,35 @@ def test_classifiers_learn_from_long_documents(spark, scratch):
         assert {r.doc_id: r.predicted for r in job(spark, scratch).collect()} == {i: label for i, _, _, label in rows}
 
 
+def test_many_languages_share_the_sample(spark, monkeypatch):
+    # Languages made up for this test: each has words of its own letters.
+    monkeypatch.setattr(language, "LARGEST_SAMPLE", 200)
+    rows = [(i, f"l{i % 20}", " ".join(chr(97 + i % 20) * (1 + (i + j) % 5) + "xyz" for j in range(30))) for i in range(1000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    assert len(language.sampled_counts(documents, "doc_id")) == 200
+    found = language.identify_languages(documents).select("doc_id", "language.lang").collect()
+    assert np.mean([r.lang == f"l{r.doc_id % 20}" for r in found]) > 0.98
+
+
+def test_language_gradient_leads_to_the_least_loss():
+    """Without penalties, the fitted weights are where the loss no longer falls."""
+    rng = np.random.default_rng(0)
+    rows = rng.normal(size=(300, 4))
+    labels = np.array([rng.choice(3, p=p) for p in language.softmax(rows @ rng.normal(size=(4, 3)))])
+    weights, bias = language.fit_ftrl(rows, labels, 3, passes=300, batch=300, l1=0, l2=0)
+
+    def loss(w, b):
+        return -np.log(language.softmax(rows @ w + b)[np.arange(300), labels]).mean()
+
+    least = loss(weights, bias)
+    for i in range(4):
+        for c in range(3):
+            for step in (0.05, -0.05):
+                moved = weights.copy()
+                moved[i, c] += step
+                assert loss(moved, bias) > least
+
+
 def test_long_documents_fill_up_a_label(spark, monkeypatch):
     monkeypatch.setattr(training, "LONGER_TEXTS", 100)
     sizes = {0: [5, 6, 30, 40, 50, 60], 1: [300, 200], 2: [5] * 9 + [30]}
