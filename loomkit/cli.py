@@ -25,6 +25,10 @@ from pyspark.sql import SparkSession
 
 from loomkit.plans import (
     access_log,
+    approximate_neighbours,
+    bundles,
+    clean_log,
+    gap_filling,
     heroes,
     keywords,
     movies,
@@ -32,7 +36,9 @@ from loomkit.plans import (
     predictions,
     purchases,
     recommendations,
+    search_index,
     similarity,
+    spells,
     visits,
     weather,
     words,
@@ -42,6 +48,10 @@ from loomkit.streaming.logs import LOG_STREAMS, run, start_log_stream
 
 MODULES = (
     access_log,
+    approximate_neighbours,
+    bundles,
+    clean_log,
+    gap_filling,
     heroes,
     keywords,
     movies,
@@ -49,7 +59,9 @@ MODULES = (
     predictions,
     purchases,
     recommendations,
+    search_index,
     similarity,
+    spells,
     visits,
     weather,
     words,

@@ -4,7 +4,7 @@ from loomkit import cli
 def test_every_job_is_a_command(capsys):
     assert cli.main(["list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert {"similar_movies", "degrees_of_separation", "word_count", "parse_access_log"} <= set(listed)
+    assert {"similar_movies", "degrees_of_separation", "word_count", "parse_access_log", "access_log_clean"} <= set(listed)
     assert len(listed) == len(cli.jobs())
 
 
