@@ -12,15 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field patterns of the access-log parser, as capture groups:
-# host (needs a dot), bracketed time (negative offsets only, kept as text),
-# request line (method, endpoint, protocol), status, response size.
-HOST_PATTERN = r"(^\S+\.[\S+\.]+\S+)\s"
+# bracketed time (negative offsets only, kept as text), status, response size.
 TIME_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4})]"
-REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
 STATUS_PATTERN = r"\s(\d{3})\s"
 SIZE_PATTERN = r"\s(\d+)$"
 
-# Linear-time forms of the host and request patterns, giving the same groups.
+# Host (needs a dot) and request line (method, endpoint, protocol), in forms that
+# take linear time and give the groups of (^\S+\.[\S+\.]+\S+)\s and "(\S+)\s(\S+)\s*(\S*)".
 # The host group holds only non-whitespace, starts the line and must be
 # followed by whitespace, so it is the first token when a dot sits in it with
 # at least one character before and two after.  In the request, the method and
@@ -33,7 +31,7 @@ REQUEST_LINEAR_PATTERN = r"\"(\S++)\s(?:(\S++)\s++(\S*)\"|(\S+)\")"
 
 # A bracketed time with either offset sign, and the layout that reads it.
 EVENT_TIME_PATTERN = (
-    r"\[(\d{2}/(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2})\]"
+    r"\[\d{2}/(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]"
 )
 EVENT_TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss Z"
 
@@ -91,9 +89,11 @@ def event_time(line: Column) -> Column:
     """The UTC instant of the first bracketed ``[dd/Mon/yyyy:HH:mm:ss +hhmm]``
     time in the line (either offset sign), or null when there is none or it is
     not a valid date."""
-    part = lambda group: F.regexp_extract(line, EVENT_TIME_PATTERN, group)
-    shown = F.try_to_timestamp(F.concat(F.nullif(part(1), F.lit("")), F.lit(" +0000")), F.lit(EVENT_TIME_LAYOUT))
+    # Every part of the bracketed time has its fixed place, so one match is enough.
+    found = F.regexp_extract(line, EVENT_TIME_PATTERN, 0)
+    time, sign, hours, minutes = (F.substring(found, *place) for place in ((2, 20), (23, 1), (24, 2), (26, 2)))
+    shown = F.try_to_timestamp(F.concat(F.nullif(time, F.lit("")), F.lit(" +0000")), F.lit(EVENT_TIME_LAYOUT))
     # The offset is taken off as a number: any four digits count, also those
     # that no time zone has.
-    minutes = F.concat(part(2), part(3)).try_cast("int") * 60 + F.concat(part(2), part(4)).try_cast("int")
-    return F.timestamp_seconds(F.unix_seconds(shown) - 60 * minutes)
+    offset = F.concat(sign, hours).try_cast("int") * 60 + F.concat(sign, minutes).try_cast("int")
+    return F.timestamp_seconds(F.unix_seconds(shown) - 60 * offset)

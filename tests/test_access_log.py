@@ -112,10 +112,10 @@ _RE_ALPHABET = 'ab.1/"- \t[]:+'
 def _python_groups(line):
     import re
 
-    from loomkit.functions.access_log import HOST_PATTERN, REQUEST_PATTERN
-
-    host = re.search(HOST_PATTERN, line, re.ASCII)
-    request = re.search(REQUEST_PATTERN, line, re.ASCII)
+    # The plain patterns whose groups the library's linear-time forms must give.
+    host_pattern, request_pattern = r"(^\S+\.[\S+\.]+\S+)\s", r"\"(\S+)\s(\S+)\s*(\S*)\""
+    host = re.search(host_pattern, line, re.ASCII)
+    request = re.search(request_pattern, line, re.ASCII)
     return (
         host.group(1) if host else "",
         *(request.groups() if request else ("", "", "")),
