@@ -46,3 +46,18 @@ def test_conversion_matches_exact_arithmetic_over_a_range(spark):
     got = {r.station_id: r.temperature_f for r in weather.min_temperature(spark.createDataFrame(rows, SCHEMA)).collect()}
     for name, _, v in rows:
         assert got[name] == (v * 18 + 3200) / 100
+
+
+def test_monthly_climate_keeps_rejected_readings_apart(spark, scratch):
+    schema = "station_id string, obs_date int, element string, value int, q_flag string, s_flag string"
+    rows = [
+        ("A", 20230101, "TMAX", 100, None, "s"), ("A", 20230101, "TMAX", 100, None, "s"), ("A", 20230102, "TMAX", 200, None, "s"),
+        ("A", 20230102, "TMIN", 0, None, "s"), ("A", 20230103, "PRCP", 25, None, "s"), ("A", 20230104, "SNWD", 9, None, "s"),
+        ("A", 20230105, "TMAX", 900, "X", "s"), ("A", 20230106, "TMIN", None, None, "s"), ("A", 20230201, "PRCP", 5, None, "s"),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/weather_readings.parquet")
+    found = weather.monthly_climate_job(spark, scratch, f"{scratch}/rejected").orderBy("month").collect()
+    assert [tuple(r) for r in found] == [("A", 202301, 3, 59.0, 32.0, 2.5), ("A", 202302, 1, None, None, 0.5)]
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert rejected.columns == [c.split()[0] for c in schema.split(", ")]
+    assert sorted(map(tuple, rejected.collect())) == [rows[6], rows[7]]
