@@ -46,6 +46,20 @@ def test_exact_duplicates(spark, keep):
         assert bytes(r.digest) == hashlib.sha256(folded).digest()
 
 
+def test_exact_duplicates_over_several_rounds(spark):
+    rows = [(i, f"text {i % 130}" if i % 3 else "hot") for i in range(900)]
+    shared, spark_setting = {}, spark.conf.get("spark.sql.shuffle.partitions")
+    for i, text in rows:
+        shared.setdefault(text, []).append(i)
+    try:
+        # More partitions than one round of merging takes in.
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        found = mark_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(40)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", spark_setting)
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {i: (min(shared[t]), len(shared[t])) for i, t in rows}
+
+
 def test_exact_duplicates_of_nothing(spark):
     assert mark_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
