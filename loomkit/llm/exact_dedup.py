@@ -66,7 +66,9 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts = np.flatnonzero(new)
         merged = rows.take(pa.array(starts))
         copies = pa.array(np.add.reduceat(rows["copies"].to_numpy(), starts))
-        merged = merged.set_column(merged.schema.get_field_index("copies"), "copies", copies)
+        at = merged.schema.get_field_index("copies")
+        # The same field, as batches join only where it may be null in both or neither.
+        merged = merged.set_column(at, merged.schema.field(at), copies)
         held = merged.slice(merged.num_rows - 1)
         yield merged.slice(0, merged.num_rows - 1)
     if held is not None:

@@ -60,6 +60,19 @@ def test_exact_duplicates_over_several_rounds(spark):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {i: (min(shared[t]), len(shared[t])) for i, t in rows}
 
 
+def test_exact_duplicates_in_partitions_of_many_batches(spark):
+    batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    texts, rows = 2 * batch + 7, 3 * batch
+    documents = spark.range(0, rows, 1, 1).selectExpr("id AS doc_id", f"concat('text ', id % {texts}) AS text")
+    found = mark_duplicates(documents, keep="largest").collect()
+    latest = lambda i: i + texts if i + texts < rows else i
+    shared = lambda i: 2 if i + texts < rows or i >= texts else 1
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {
+        i: (latest(i), shared(i), latest(i) == i) for i in range(rows)
+    }
+    assert len(found) == rows
+
+
 def test_exact_duplicates_of_nothing(spark):
     assert mark_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
