@@ -146,20 +146,31 @@ class Best:
 
     def __init__(self, groups: int, size: int):
         self.size = size
-        self.group = self.id = self.score = np.zeros(0, np.int64)
+        self.held = np.zeros(groups, np.int64)
+        self.ids, self.scores = np.zeros((2, groups, size), np.int64)
         # What a row must reach to enter a group; low while there is room.
         self.floor = np.full(groups, -LARGEST, np.int64)
 
+    def rows(self, groups: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Group, id and score of the rows held, of all groups or some."""
+        held = np.arange(self.size) < self.held[groups][:, None]
+        numbers = np.arange(len(self.held))[groups]
+        return np.repeat(numbers, self.held[groups]), self.ids[groups][held], self.scores[groups][held]
+
     def add(self, group: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
         if not len(group):
             return
-        group, ids, score = (np.r_[a, b] for a, b in ((self.group, group), (self.id, ids), (self.score, score)))
+        # Only groups that get new rows are sorted again.
+        group, ids, score = (np.r_[a, b] for a, b in zip(self.rows(np.unique(group)), (group, ids, score)))
         order = np.lexsort((ids, -score, group))
         group, ids, score = group[order], ids[order], score[order]
         rank = np.arange(len(group)) - np.searchsorted(group, group)
-        self.group, self.id, self.score = (values[rank < self.size] for values in (group, ids, score))
+        best = rank < self.size
+        group, rank = group[best], rank[best]
+        self.ids[group, rank], self.scores[group, rank] = ids[best], score[best]
+        np.maximum.at(self.held, group, rank + 1)
         last = rank == self.size - 1
-        self.floor[group[last]] = score[last]
+        self.floor[group[last]] = score[best][last]
 
 
 def _vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -190,7 +201,8 @@ def _scan(
                     code = np.frombuffer(b"".join(batch["code"].take(pa.array(rows)).to_pylist()), np.uint64)
                     codes = code.reshape(len(rows), -1), length[rows], alignment[rows]
                     search(found, sent.value[vectors.shape[1]], ids[rows], labels[rows], (vectors, *codes))
-        columns = [found.group // places, (found.group % places).astype(np.int32), found.id, found.score]
+        group, ids, score = found.rows()
+        columns = [group // places, (group % places).astype(np.int32), ids, score]
         yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "place", "id", "score"])
 
     order = Window.partitionBy("anchor", "place").orderBy(F.desc("score"), "id")
@@ -198,18 +210,47 @@ def _scan(
     return ranked.where(F.col("rank") <= wanted)
 
 
-def _score_likely(found: Best, group: Callable, anchors: Anchors, ids: np.ndarray, vectors: np.ndarray, likely: np.ndarray) -> None:
-    """Score the pairs marked in ``likely`` and offer them to the groups they belong to."""
-    left, right = np.nonzero(likely)
-    whole = None
-    if len(left) * MANY > likely.size and anchors.length.max() * np.linalg.norm(vectors, axis=1).max() < 2**52:
-        whole = anchors.vector @ vectors.T  # exact, as no sum passes 2^52
-    for at in range(0, len(left), SCORED):
-        i, j = left[at : at + SCORED], right[at : at + SCORED]
-        scores = exact_scores(anchors.vector[i], vectors[j]) if whole is None else whole[i, j].astype(np.int64)
-        for groups, kept, score in group(i, j, scores):
-            kept &= score >= found.floor[groups]
-            found.add(groups[kept], ids[j][kept], score[kept])
+class Bounds:
+    """Numbers that the scores of anchors with one batch of rows lie between.
+
+    The codes give them, until they leave so many pairs to score that scoring
+    all pairs of the batch at once is faster; then they are the scores."""
+
+    def __init__(self, vectors: np.ndarray, *codes: np.ndarray):
+        self.vectors, self.codes, self.scored = vectors, codes, None
+
+    def score_all(self, anchors: Anchors) -> np.ndarray | None:
+        """Scores of all pairs, or none where they could be rounded."""
+        if self.scored is None:
+            self.longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
+            self.scored = {np.float64: self.vectors.T}
+        # No sum of products passes this; single precision holds whole numbers up to 2^24.
+        largest = anchors.length.max(initial=0) * self.longest
+        if not largest < 2**52:
+            return None
+        kind = np.float32 if largest < 2**23 else np.float64
+        if kind not in self.scored:
+            self.scored[kind] = self.vectors.T.astype(kind)
+        return anchors.vector.astype(kind) @ self.scored[kind]
+
+    def of(self, anchors: Anchors) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """Lower and upper bounds, and the scores themselves where they are known."""
+        scores = None if self.scored is None else self.score_all(anchors)
+        return (*score_bounds(anchors, *self.codes), None) if scores is None else (scores, scores, scores)
+
+    def score(self, anchors: Anchors, likely: np.ndarray, scores: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Anchor, row and score of the pairs marked in ``likely``."""
+        left, right = np.nonzero(likely)
+        if scores is None and len(left) * MANY > likely.size:
+            scores = self.score_all(anchors)
+        for at in range(0, len(left), SCORED):
+            i, j = left[at : at + SCORED], right[at : at + SCORED]
+            yield i, j, exact_scores(anchors.vector[i], self.vectors[j]) if scores is None else scores[i, j].astype(np.int64)
+
+
+def _offer(found: Best, groups: np.ndarray, ids: np.ndarray, score: np.ndarray, kept: np.ndarray | bool = True) -> None:
+    kept = kept & (score >= found.floor[groups])
+    found.add(groups[kept], ids[kept], score[kept])
 
 
 def _chunks(anchors: Anchors, rows: int) -> Iterator[Anchors]:
@@ -224,18 +265,18 @@ def _find_positives(wanted: int) -> Callable:
     def search(found: Best, anchors: Anchors, ids: np.ndarray, labels: np.ndarray, coded: tuple) -> None:
         for label in np.intersect1d(labels, anchors.label):
             own = labels == label
-            own_ids, (vectors, *codes) = ids[own], [part[own] for part in coded]
+            own_ids, bounds = ids[own], Bounds(*[part[own] for part in coded])
             for chunk in _chunks(anchors.take(anchors.label == label), len(own_ids)):
-                low, high = score_bounds(chunk, *codes)
+                low, high, scores = bounds.of(chunk)
                 other = chunk.id[:, None] != own_ids
-                floor = found.floor[chunk.place].astype(float)
+                floor = found.floor[chunk.place].astype(low.dtype)
                 if len(own_ids) > wanted:  # so many rows score at least this much
                     sure = np.partition(np.where(other, low, -np.inf), -wanted, axis=1)[:, -wanted]
                     floor = np.fmax(floor, sure)
                 # Written so that a bound that is no number keeps its row.
                 likely = other & ~(high < floor[:, None])
-                group = lambda i, j, score: [(chunk.place[i], np.ones(len(i), bool), score)]
-                _score_likely(found, group, chunk, own_ids, vectors, likely)
+                for i, j, score in bounds.score(chunk, likely, scores):
+                    _offer(found, chunk.place[i], own_ids[j], score)
 
     return search
 
@@ -246,22 +287,20 @@ def _find_negatives(least: np.ndarray, most: np.ndarray) -> Callable:
     places = least.shape[1]
 
     def search(found: Best, anchors: Anchors, ids: np.ndarray, labels: np.ndarray, coded: tuple) -> None:
-        vectors, *codes = coded
+        bounds = Bounds(*coded)
         for chunk in _chunks(anchors, len(ids)):
-            low, high = score_bounds(chunk, *codes)
+            low, high, scores = bounds.of(chunk)
             from_, to = least[chunk.place], most[chunk.place]
             floor = np.maximum(from_, found.floor.reshape(-1, places)[chunk.place])
             open_ = from_ <= to
-            floor = np.where(open_, floor, LARGEST).min(axis=1).astype(float)
-            top = np.where(open_, to, -LARGEST).max(axis=1).astype(float)
+            floor = np.where(open_, floor, LARGEST).min(axis=1).astype(low.dtype)
+            top = np.where(open_, to, -LARGEST).max(axis=1).astype(low.dtype)
             likely = (chunk.label[:, None] != labels) & ~(high < floor[:, None]) & ~(low > top[:, None])
             likely &= open_.any(axis=1)[:, None]
-
-            def group(i: np.ndarray, j: np.ndarray, score: np.ndarray) -> Iterator[tuple]:
+            for i, j, score in bounds.score(chunk, likely, scores):
                 for place in range(places):
-                    yield chunk.place[i] * places + place, (from_[i, place] <= score) & (score <= to[i, place]), score
-
-            _score_likely(found, group, chunk, ids, vectors, likely)
+                    within = (from_[i, place] <= score) & (score <= to[i, place])
+                    _offer(found, chunk.place[i] * places + place, ids[j], score, within)
 
     return search
 

@@ -68,3 +68,15 @@ def test_components_become_whole_numbers(spark):
 
 def test_no_rows(spark):
     assert mining.hard_negatives(spark.createDataFrame([], SCHEMA), F.col("id") % 10 == 0).count() == 0
+
+
+def test_new_rows_sort_only_their_own_groups(monkeypatch):
+    best, groups = mining.Best(1000, 3), np.repeat(np.arange(1000), 3)
+    best.add(groups, np.arange(3000), np.arange(3000))
+    sizes, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    best.add(np.array([7, 7]), np.array([5, 4000]), np.array([22, 9000]))
+    assert sizes == [5]
+    group, ids, score = best.rows()
+    assert group.tolist() == groups.tolist() and best.floor[7] == 22
+    assert ids[21:24].tolist() == [4000, 23, 5] and score[21:24].tolist() == [9000, 23, 22]
