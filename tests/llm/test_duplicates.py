@@ -9,7 +9,7 @@ import xxhash
 
 from loomkit.llm import simhash
 from loomkit.llm.embedding_dedup import near_duplicate_vectors
-from loomkit.llm.exact_dedup import mark_duplicates
+from loomkit.llm.exact_dedup import exact_duplicates_job, mark_duplicates
 from loomkit.llm.groups import split_large_groups
 from loomkit.operators.components import connected_components
 
@@ -73,6 +73,18 @@ def test_exact_duplicates_in_partitions_of_many_batches(spark):
     assert len(found) == rows
 
 
+def test_exact_duplicates_of_a_large_table(spark, scratch):
+    rows = 4 * 2 * int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    documents = spark.range(0, rows, 1, 1).selectExpr("id AS doc_id", "if(id % 2 = 0, 'Same', concat('text ', id)) AS text")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    found = exact_duplicates_job(spark, scratch)
+    last, same = rows - 2, hashlib.sha256(b"same").hexdigest()
+    assert found.where("doc_id % 2 = 0").distinct().groupBy("keep_id", "group_size", "text_sha256").count().collect() == [
+        (last, rows // 2, same, rows // 2)
+    ]
+    assert found.where("doc_id % 2 = 1 AND kept AND keep_id = doc_id AND group_size = 1").count() == rows // 2
+
+
 def test_exact_duplicates_of_nothing(spark):
     assert mark_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
