@@ -20,6 +20,9 @@ from loomkit.plans.spells import as_yyyymmdd, day_number
 from loomkit.plans.weather import TMAX, TMIN, rejected_reading
 from loomkit.sources.tables import read_table
 
+# What makes readings a series, which one task reads in order of its days.
+SERIES = ("station_id", "element")
+
 # Days of the month whose readings are held back.
 HELD_OUT_DAYS = (5, 15, 25)
 
@@ -46,12 +49,17 @@ def daily_temperatures(readings: DataFrame) -> DataFrame:
     """``(station_id, element, day, value, held_out)`` for every day from a station's first
     to its last sound reading of an element; ``value`` is null where there is none."""
     sound = readings.where(~rejected_reading() & F.col("element").isin(TMIN, TMAX))
-    once = sound.groupBy("station_id", "element", day_number("obs_date").alias("day")).agg(F.min("value").alias("value"))
-    once = once.where("day IS NOT NULL")
-    spans = once.groupBy("station_id", "element").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    days = spans.select("station_id", "element", F.explode(F.sequence("first", "last")).alias("day"))
+    # A set number, as adaptive execution would join tasks by their few bytes.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sound.select(*SERIES, day_number("obs_date").alias("date"), "value").repartition(tasks, *SERIES)
+    once = dealt.where("station_id IS NOT NULL AND date IS NOT NULL").groupBy(*SERIES, "date").agg(F.min("value").alias("value"))
+    # Each reading stands for itself and for the days without one that follow it.
+    following = F.lead("date").over(Window.partitionBy(*SERIES).orderBy("date"))
+    until = once.withColumn("until", F.coalesce(following - 1, "date"))
+    days = until.select("*", F.explode(F.sequence("date", "until")).alias("day"))
+    days = days.select(*SERIES, "day", F.when(F.col("day") == F.col("date"), F.col("value")).alias("value"))
     held = F.dayofmonth(F.date_from_unix_date("day")).isin(*HELD_OUT_DAYS) & F.col("value").isNotNull()
-    return days.join(once, ["station_id", "element", "day"], "left").withColumn("held_out", held)
+    return days.withColumn("held_out", held)
 
 
 def fill_gaps(readings: DataFrame) -> DataFrame:
@@ -62,18 +70,17 @@ def fill_gaps(readings: DataFrame) -> DataFrame:
     means = days.groupBy("element").agg(F.avg("known").alias("usual"))
     # One row per element; without any known reading, zero degrees stand in.
     days = days.join(F.broadcast(means), "element")
-    station = F.avg("known").over(Window.partitionBy("station_id", "element"))
+    station = F.avg("known").over(Window.partitionBy(*SERIES))
     days = days.withColumn("mean", F.coalesce(station, "usual", F.lit(0.0))).withColumn("off", F.col("known") - F.col("mean"))
     everywhere = days.groupBy("element", "day").agg(F.sum("off").alias("off"), F.count("off").cast("double").alias("n"))
     others = F.coalesce(F.try_divide(weighted_sum(F.col("off"), "element"), weighted_sum(F.col("n"), "element")), F.lit(0.0))
     everywhere = everywhere.select("element", "day", others.alias("others"))
-    group = ("station_id", "element")
-    own = weighted_sum(F.col("off"), *group).alias("own")
-    weight = weighted_sum(F.col("off").isNotNull().cast("double"), *group).alias("weight")
+    own = weighted_sum(F.col("off"), *SERIES).alias("own")
+    weight = weighted_sum(F.col("off").isNotNull().cast("double"), *SERIES).alias("weight")
     wanted = days.select("*", own, weight).where("known IS NULL").join(everywhere, ["element", "day"])
     estimate = F.col("mean") + (F.col("own") + OTHERS * F.col("others")) / (F.col("weight") + OTHERS)
     return wanted.select(
-        *group,
+        *SERIES,
         as_yyyymmdd("day").alias("obs_date"),
         tenths_celsius_to_fahrenheit(F.col("value")).alias("reading_f"),
         tenths_celsius_to_fahrenheit(estimate).alias("estimate_f"),

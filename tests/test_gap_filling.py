@@ -34,6 +34,13 @@ def test_every_gap_has_an_estimate(spark):
     assert fill_gaps(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_stations_are_spread_over_tasks(spark):
+    rows = [(f"S{i}", "TMAX", day, i, None) for i in range(100) for day in (20230101, 20230103)]
+    days = gap_filling.daily_temperatures(spark.createDataFrame(rows, SCHEMA))
+    per_task = days.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in per_task) == 300
+
+
 def test_far_better_than_the_mean_of_the_station(spark, data_root):
     held = gap_filling.weather_gap_filling_job(spark, f"{data_root}/sf0.1").where("reading_f IS NOT NULL").toPandas()
     readings = spark.read.parquet(f"{data_root}/sf0.1/weather_readings.parquet").where("value IS NOT NULL AND q_flag IS NULL")
