@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from loomkit.operators.influence import link_influence
 from loomkit.plans.heroes import hero_adjacency, hero_influence
 
 
@@ -25,3 +26,11 @@ def test_influence_solves_its_equations(spark):
     assert {i: r.influence for i, r in got.items()} == pytest.approx(want, rel=1e-4)
     assert got[1].name == "A" and got[2].name is None
     assert hero_influence(hero_adjacency(table.limit(0)), names).count() == 0
+
+
+def test_influence_settles_soon_where_closed_groups_gather_it(spark):
+    links = {(1, 2), (2, 1), (3, 4), (4, 3), (4, 4), *((i, i % 3 + 1) for i in range(10, 60)), *((i, i + 1) for i in range(10, 59))}
+    nodes = sorted({i for link in links for i in link})
+    table = spark.createDataFrame(sorted(links), "src long, dst long")
+    got = link_influence(spark.createDataFrame([(i,) for i in nodes], "id long"), table, max_jobs=8).collect()
+    assert {r.id: r.influence for r in got} == pytest.approx(solved(links, nodes), rel=1e-4)
