Purchase bundles: count sets where their rarest item is

Symptom: purchase_bundles took 14 times the executor CPU for 4 times the purchases, and most of its shuffle was search trees.
Evidence: over 2,010,000 made-up purchases, 310 of 370 s of executor JVM CPU went into building, measuring and walking FP-growth's trees; the purchases were read three times.
Fix: read the purchases once, deal items to groups, send each group only the baskets up to its own items and count sets there with numpy; most confidences come from the same counts, so one row per set is joined instead of one per item.
Effect: at 1 GB of input CPU 767 -> 403 s, shuffle 0.23 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.06 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 505 -> 101 MB; at 6 GB of input CPU 4210 -> 539 s, shuffle 1.40 -> 0.70 GB, spill 0.64 -> 0.00 GB, read 0.73 -> 0.36 GB, longest task 229 -> 6 s, peak JVM execution memory of a task 79441 -> 104 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.operators.itemsets import COMMON_ITEMS_BROADCAST_ROWS, frequent_sets
+from loomkit.operators.lookup import broadcast_if_small
 from loomkit.sources.tables import read_table
 
 MIN_SUPPORT = 50
@@ -15,28 +16,32 @@ def purchase_bundles(purchases: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     """``(owned_items, offered_item, customers, confidence, lift)`` for each item of each set
     of two or more that more than ``min_support`` customers bought in full.
 
-    Baskets are grown from frequent items only (FP-growth), which spreads the sets over
-    tasks by their rarest item and never lists sets that too few customers bought."""
-    bought = purchases.where("customer_id IS NOT NULL AND item_id IS NOT NULL").select("customer_id", "item_id").distinct()
-    customers = bought.select("customer_id").distinct().count()
-    baskets = bought.groupBy("customer_id").agg(F.collect_list("item_id").alias("items"))
-    # Half a customer more than the bound, so that rounding cannot move it.
-    share = min(1.0, (min_support + 0.5) / max(1, customers))
-    if customers <= min_support:
-        baskets = baskets.limit(0)
-    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
-    sets = found.select(F.array_sort("items").alias("items"), "freq").checkpoint()
-    rows = sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("offered_item"))
-    rows = rows.withColumn("owned_items", F.array_remove("items", F.col("offered_item")))
-    owned = sets.select(F.col("items").alias("owned_items"), F.col("freq").alias("owners"))
-    buyers = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("offered_item"), F.col("freq").alias("buyers"))
-    confidence = F.col("freq") / F.col("owners")
-    return rows.join(owned, "owned_items").join(buyers, "offered_item").select(
-        "owned_items",
-        "offered_item",
-        F.col("freq").alias("customers"),
-        confidence.alias("confidence"),
-        (confidence / (F.col("buyers") / F.lit(max(1, customers)))).alias("lift"),
+    The customers of a set, and of the same set without an item, are mostly counted
+    together; only those without its rarest item are looked up among the other sets."""
+    bought = purchases.where("customer_id IS NOT NULL AND item_id IS NOT NULL")
+    baskets = bought.groupBy(F.col("customer_id").alias("basket")).agg(F.collect_set("item_id").alias("items")).persist()
+    try:
+        customers = baskets.count()
+        sets = frequent_sets(baskets, max(1, int(min_support) + 1)).checkpoint()
+    finally:
+        baskets.unpersist()
+    others = F.array_sort(F.slice("items", F.lit(2), F.size("items"))).alias("others")
+    owned = sets.select(F.array_sort("items").alias("others"), F.col("baskets").alias("first"))
+    bundles = sets.where(F.size("items") > 1).select("*", others).join(owned, "others")
+    owners = F.concat(F.array("first"), "without").alias("owners")
+    rows = bundles.select(F.array_sort("items").alias("items"), "baskets", F.explode(F.arrays_zip("items", owners)).alias("each"))
+    buyers = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("offered_item"), F.col("baskets").alias("buyers"))
+    confidence = F.col("customers") / F.col("owners")
+    return (
+        rows.select("items", F.col("baskets").alias("customers"), F.col("each.items").alias("offered_item"), "each.owners")
+        .join(broadcast_if_small(buyers, COMMON_ITEMS_BROADCAST_ROWS), "offered_item")
+        .select(
+            F.array_remove("items", F.col("offered_item")).alias("owned_items"),
+            "offered_item",
+            "customers",
+            confidence.alias("confidence"),
+            (confidence / (F.col("buyers") / F.lit(max(1, customers)))).alias("lift"),
+        )
     )
 
 

@@ -34,3 +34,16 @@ def test_equals_counting_every_set(spark, support):
 def test_fewer_customers_than_needed(spark):
     assert purchase_bundles(spark.createDataFrame([(1, 1, 1), (1, 2, 1)], SCHEMA), 5).count() == 0
     assert purchase_bundles(spark.createDataFrame([], SCHEMA), 5).count() == 0
+
+
+def test_purchases_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(c, i, 1) for c in range(10) for i in range(4)], SCHEMA)
+    assert purchase_bundles(rows.mapInArrow(counted, SCHEMA), 5).count() == 4 * (2**3 - 1)
+    assert read.value == 40
