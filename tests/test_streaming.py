@@ -176,6 +176,33 @@ def test_updates_replace_rows_and_keep_open_windows(spark, scratch):
     assert {(r.endpoint, r["count"]) for r in rows} == {("/a", 2)} and len(rows) == 3
 
 
+def test_time_of_each_line_is_parsed_once(spark, scratch, capsys):
+    _write_files(f"{scratch}/in", sorted(FILES))
+    query = logs.start_log_stream(spark, "top_urls_update", f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    logs.run(query)
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "EventTimeWatermark" in plan
+    assert plan.count("gettimestamp(") == 1
+
+
+def test_future_lines_do_not_close_windows(spark, scratch):
+    # Made-up lines; the first shows a time ten days after its arrival.
+    lines = [("01/Jan/2024:00:10:00", "2023-12-22 00:00:00"), ("22/Dec/2023:00:01:00", "2023-12-22 00:02:00"), (None, "2023-12-22 00:03:00")]
+    for shown, arrived in lines:
+        line = f'10.0.0.1 - - [{shown} -0000] "GET /a HTTP/1.1" 200 1' if shown else None
+        row = spark.createDataFrame([(line, arrived)], "line string, arrived_at string")
+        row.select("line", F.col("arrived_at").cast("timestamp")).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = logs.table_line_stream(spark, f"{scratch}/in", "line string, arrived_at timestamp")
+        found = logs.run_top_urls_update(spark, stream, f"{scratch}/out", f"{scratch}/ckpt", delay="1 hour")
+    assert sorted((str(r.window_start), r.endpoint, r["count"]) for r in found.collect()) == [
+        ("2023-12-22 00:00:40", "/a", 1),
+        ("2023-12-22 00:00:50", "/a", 1),
+        ("2023-12-22 00:01:00", "/a", 1),
+    ]
+
+
 def test_output_of_no_stream_is_an_error(spark, scratch):
     with pytest.raises(AnalysisException):
         logs.read_output(spark, f"{scratch}/elsewhere", spark.range(1).schema)
